@@ -119,7 +119,16 @@ def average_rank_pct(value: str | Column, partition: Sequence[str]) -> Column:
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row result (thresholds, bounds) to every row.
 
-    Each column becomes a scalar subquery, which Spark runs once and merges
-    with its siblings; no join is planned and nothing grows with the input.
+    The one-row result is computed once and its values enter the plan as
+    literals: one small job, no join, and later stages never re-run the
+    statistics.  Only that single row reaches the driver.
     """
-    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
+    row = one_row.first()
+    types = {f.name: f.dataType for f in one_row.schema.fields}
+    return df.select("*", *[F.lit(None if row is None else row[c]).cast(types[c]).alias(c) for c in one_row.columns])
+
+
+def scalar_value(one_value: DataFrame):
+    """The single value of a one-row, one-column result (bounded by design)."""
+    row = one_value.first()
+    return None if row is None else row[0]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import whole_days
+from tillroll.functions.stats import scalar_value
 
 FEATURE_COLUMNS = [
     "customer_id",
@@ -23,8 +24,9 @@ FEATURE_COLUMNS = [
 
 
 def default_snapshot(clean: DataFrame) -> Column:
-    """The latest invoice time plus exactly 24 hours, as a scalar subquery."""
-    return clean.select(F.max("invoice_date") + F.expr("INTERVAL 24 HOURS")).scalar()
+    """The latest invoice time plus exactly 24 hours, as a literal."""
+    latest = scalar_value(clean.agg(F.max("invoice_date")))
+    return F.lit(latest).cast("timestamp_ntz") + F.expr("INTERVAL 24 HOURS")
 
 
 def customer_features(clean: DataFrame, snapshot: Column | None = None) -> DataFrame:
@@ -77,7 +79,7 @@ def finish_features(agg: DataFrame, snap: Column) -> DataFrame:
 def sales_overview(clean: DataFrame) -> DataFrame:
     """Distinct customers and orders, revenue and mean revenue per invoice."""
     per_invoice = clean.groupBy("invoice_no").agg(F.sum("revenue").alias("r"))
-    customers = clean.agg(F.count_distinct("customer_id")).scalar()
+    customers = F.lit(scalar_value(clean.agg(F.count_distinct("customer_id"))))
     return per_invoice.agg(
         customers.cast("bigint").alias("customers"),
         F.count(F.lit(1)).cast("bigint").alias("orders"),
@@ -89,8 +91,9 @@ def sales_overview(clean: DataFrame) -> DataFrame:
 def spend_histogram(features: DataFrame, bins: int = 45) -> DataFrame:
     """Customers per equal-width bin of ln(1 + monetary); every bin present."""
     x = features.select(F.log1p("monetary").alias("x"))
-    lo = x.agg(F.min("x")).scalar()
-    hi = x.agg(F.max("x")).scalar()
+    bounds = x.agg(F.min("x"), F.max("x")).first()
+    lo = F.lit(bounds[0]).cast("double")
+    hi = F.lit(bounds[1]).cast("double")
     width = (hi - lo) / F.lit(float(bins))
     binned = x.select(
         F.when(width > 0, F.least(F.floor((F.col("x") - lo) / width) + 1, F.lit(bins)))

@@ -148,8 +148,24 @@ def segment_members(
     labels = labels.select(
         F.struct("_col_rank", "label", "customers", "label_column", F.lower("label").alias("_folded")).alias("l")
     )
-    # One array of the held labels (a handful of rows) attached to every request.
-    held = labels.agg(F.collect_list("l").alias("held")).select("held").scalar()
+    # The held labels (one per label value, a handful) become one literal array.
+    held_rows = [r["l"] for r in labels.collect()]
+    held = F.array(
+        *[
+            F.struct(
+                F.lit(r["_col_rank"]).alias("_col_rank"),
+                F.lit(r["label"]).alias("label"),
+                F.lit(r["customers"]).cast("bigint").alias("customers"),
+                F.lit(r["label_column"]).alias("label_column"),
+                F.lit(r["_folded"]).alias("_folded"),
+            )
+            for r in held_rows
+        ]
+    )
+    if not held_rows:
+        held = F.array().cast(
+            "array<struct<_col_rank:int,label:string,customers:bigint,label_column:string,_folded:string>>"
+        )
 
     needle = F.trim(F.lower(F.col(request_col)))
     alias = F.create_map(*[x for k, v in SEGMENT_ALIASES.items() for x in (F.lit(k), F.lit(v))])

@@ -4,6 +4,7 @@ folder holding the tables and returns a lazy DataFrame."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,9 @@ def model_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.customer_features(clean_lines(spark, data_dir))
+    """Customer features, kept for reuse: one row per customer, read by the
+    thresholds, the labels and the profiles of the same job."""
+    return features.customer_features(clean_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def segmented_table(spark: SparkSession, data_dir: str) -> DataFrame:
