@@ -132,3 +132,17 @@ def scalar_value(one_value: DataFrame):
     """The single value of a one-row, one-column result (bounded by design)."""
     row = one_value.first()
     return None if row is None else row[0]
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where a null key matches a null key (a null
+    series key is a series of its own).  Spark still plans a hash or
+    sort-merge equi-join for null-safe equality."""
+    renamed = right.select(
+        *[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys]
+    )
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
