@@ -89,8 +89,37 @@ def parse_mixed_date(text: Column) -> Column:
 
 
 def with_parsed_date(df: DataFrame, source: str, target: str) -> DataFrame:
-    """Add ``target``, the parsed invoice date of text column ``source``."""
-    return df.withColumn(target, parse_mixed_date(F.col(source)))
+    """Add ``target``, the parsed invoice date of text column ``source``.
+
+    Same rules as :func:`parse_mixed_date`, written as staged projections so
+    the whole parse compiles into generated code: the pattern is matched once
+    into a parts array, the parts become columns, and the canonical text is
+    cast.  Use it on wide scans; the column form suits a single expression.
+    """
+    t = F.regexp_replace(F.col(source), r"^\s+|\s+$", "")
+    staged = df.withColumn(
+        "_date_parts",
+        F.when(t.rlike(DATE_LAYOUTS), F.split(F.regexp_replace(t, DATE_LAYOUTS, _DATE_PARTS), r"\|")),
+    )
+    p = F.col("_date_parts")
+
+    def part(i: int) -> Column:
+        return F.nullif(F.get(p, i), F.lit("")).cast("int")
+
+    iso = F.get(p, 0) != F.lit("")
+    staged = staged.withColumn("_a", part(6))
+    month_first = F.col("_a") <= 12
+    canonical = F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d",
+        F.when(iso, part(0)).otherwise(part(8)),
+        F.when(iso, part(1)).when(month_first, F.col("_a")).otherwise(part(7)),
+        F.when(iso, part(2)).when(month_first, part(7)).otherwise(F.col("_a")),
+        F.coalesce(F.when(iso, part(3)).otherwise(part(9)), F.lit(0)),
+        F.coalesce(F.when(iso, part(4)).otherwise(part(10)), F.lit(0)),
+        F.coalesce(F.when(iso, part(5)).otherwise(part(11)), F.lit(0)),
+    )
+    staged = staged.withColumn("_canonical", F.when(p.isNotNull(), canonical))
+    return staged.withColumn(target, F.col("_canonical").try_cast("timestamp_ntz")).drop("_date_parts", "_a", "_canonical")
 
 
 def integer_text(value: Column) -> Column:

@@ -146,10 +146,22 @@ def reject_reason_column() -> F.Column:
 def classify_lines(raw: DataFrame, dedup_columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct lines with ``copies``, typed values and ``reject_reason``.
 
-    The shared intermediate of the clean table, the quarantine and the report.
+    Text is typed before the repeat count, in the scan stage, so parsing runs
+    in parallel over the input splits and the shuffle carries the four typed
+    values next to the key; equal text always types the same way.  The
+    shared intermediate of the clean table, the quarantine and the report.
     """
     raw = with_optional_columns(raw)
-    return typed_lines(dedup_lines(raw, dedup_columns)).withColumn("reject_reason", reject_reason_column())
+    cols = list(dedup_columns or raw.columns)
+    typed = typed_lines(raw)
+    values = ["_quantity", "_unit_price", "_customer", "_invoice_ts"]
+    rest = [c for c in raw.columns if c not in cols]
+    distinct = typed.groupBy(*cols).agg(
+        F.count(F.lit(1)).alias("copies"),
+        *[F.first(c).alias(c) for c in values],
+        *[F.min(c).alias(c) for c in rest],
+    )
+    return distinct.select(*raw.columns, "copies", *values).withColumn("reject_reason", reject_reason_column())
 
 
 def reject_reasons(classified: DataFrame) -> DataFrame:

@@ -18,7 +18,10 @@ def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.classify_lines(invoice_lines(spark, data_dir))
+    """Distinct typed lines with their rejection reason, kept for reuse: a job
+    reads them for its bounds, thresholds and final plan, and parsing the
+    text once is cheaper than re-reading it."""
+    return cleaning.classify_lines(invoice_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
