@@ -175,22 +175,39 @@ def audience_revenue_projection(customers: DataFrame, offers: DataFrame, segment
     """Baseline, net and incremental revenue and expected orders of every usable
     offer for every segment audience.
 
-    Audiences are aggregated first (one row per segment) and gathered into one
-    small array attached to each offer; offers with rates outside [0, 1] are
-    not priced.
+    Audiences are aggregated first (one row per segment) and attached to each
+    offer; offers with rates outside [0, 1] are not priced.
     """
     audiences = customers.groupBy(F.col(segment_col).alias("segment")).agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"),
         F.avg("avg_order_value").alias("avg_order_value"),
     )
-    gathered = audiences.agg(F.collect_list(F.struct("segment", "customers", "avg_order_value")).alias("a"))
+    # One row per segment: gathered once and attached to every offer as a
+    # literal array, so no join is planned.
+    rows = audiences.collect()
+    gathered = F.array(
+        *[
+            F.struct(
+                F.lit(r["segment"]).cast("string").alias("segment"),
+                F.lit(r["customers"]).cast("bigint").alias("customers"),
+                F.lit(r["avg_order_value"]).cast("double").alias("avg_order_value"),
+            )
+            for r in rows
+        ]
+    )
     discount = F.coalesce(F.col("discount_rate"), F.lit(0.0))
     usable = offers.where(
         F.col("baseline_conversion").between(0, 1)
         & F.col("expected_conversion").between(0, 1)
         & discount.between(0, 1)
     ).withColumn("_discount", discount)
-    priced = attach(usable, gathered).select("*", F.inline("a"))
+    if not rows:
+        return usable.limit(0).select(
+            F.lit(None).cast("string").alias("segment"), "offer_id", F.lit(None).cast("bigint").alias("customers"),
+            *[F.lit(None).cast("double").alias(c) for c in
+              ("avg_order_value", "baseline_revenue", "net_revenue", "incremental_revenue", "expected_orders")],
+        )
+    priced = usable.select("*", F.inline(gathered))
     n, v = F.col("customers"), F.col("avg_order_value")
     baseline = n * F.col("baseline_conversion") * v
     net = n * F.col("expected_conversion") * v * (1 - F.col("_discount"))
