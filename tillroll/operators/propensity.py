@@ -271,7 +271,7 @@ def fit_logistic(z: DataFrame, target: str, fit: str, model_dir: str | None = No
     )
     model = lr.fit(data)
     if model_dir:
-        model.write().overwrite().save(f"{model_dir}/{target}-{fit}")
+        model.write().save(f"{model_dir}/{target}-{fit}")
     return model
 
 

@@ -73,7 +73,7 @@ def reject_reasons(spark: SparkSession, data_dir: str, quarantine_path: str | No
     written to a quarantine table (Parquet) first."""
     classified = classified_lines(spark, data_dir)
     target = quarantine_path or work_path(spark, "quarantine")
-    cleaning.quarantine(classified).write.mode("overwrite").parquet(target)
+    cleaning.quarantine(classified).write.mode("append").parquet(target)
     return cleaning.reject_reasons(classified)
 
 

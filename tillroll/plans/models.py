@@ -172,7 +172,7 @@ def _prediction(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     metrics = P.ranking_metrics(valid, p="probability").join(
         P.validation_summary(valid, run.split_table(), p="probability"), "target"
     )
-    metrics.write.mode("overwrite").parquet(f"{model_dir}/validation")
+    metrics.write.parquet(f"{model_dir}/validation")
     for row in metrics.collect():
         log.info("%s validation: %s", target, row.asDict())
     scored = scored_customers(spark, data_dir, run)
