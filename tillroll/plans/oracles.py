@@ -209,6 +209,44 @@ SELECT metric, rank::INTEGER AS rank, stock_code, description, revenue, units, o
   FROM long) WHERE rank <= 10"""
 
 
+SPEND_HISTOGRAM = _with(CLASSIFIED, FEATURES) + """,
+x AS (SELECT ln(1 + monetary) AS x FROM features),
+b AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 45.0 AS w FROM x),
+binned AS (
+  SELECT CASE WHEN w > 0 THEN least(floor((x - lo) / w) + 1, 45) ELSE 1 END::INTEGER AS bin FROM x, b
+),
+counts AS (SELECT bin, count(*) AS customers FROM binned GROUP BY bin)
+SELECT s.bin::INTEGER AS bin, lo + (s.bin - 1) * w AS lower, lo + s.bin * w AS upper,
+       coalesce(customers, 0)::BIGINT AS customers
+FROM range(1, 46) AS s(bin) CROSS JOIN b LEFT JOIN counts USING (bin)"""
+
+SEGMENT_STRATEGY = _with(CLASSIFIED, FEATURES) + """,
+prof AS (
+  SELECT rule_segment AS segment, count(*) AS customers, sum(monetary) AS revenue, avg(avg_order_value) AS aov,
+         avg(recency) AS recency, avg(frequency) AS frequency
+  FROM segmented GROUP BY rule_segment
+)
+SELECT segment, customers, revenue, aov, recency, frequency,
+  CASE WHEN recency >= 90 THEN 'Win-back' WHEN frequency >= 5 THEN 'Retention' ELSE 'Second purchase' END AS strategy,
+  CASE WHEN recency >= 90 THEN 'Email + LINE' WHEN frequency >= 5 THEN 'LINE + App' ELSE 'Email + Retargeting' END AS channel,
+  CASE WHEN recency >= 90 THEN 'Test a reminder-led win-back against a modest incentive; exact incentive requires margin approval'
+       WHEN frequency >= 5 THEN 'Test recognition or early-access benefits; exact benefit requires offer inventory'
+       ELSE 'Test a second-purchase reminder; product and threshold require catalog and margin data' END AS offer
+FROM prof"""
+
+AUDIENCE_REVENUE_PROJECTION = _with(CLASSIFIED, FEATURES) + """,
+aud AS (SELECT rule_segment AS segment, count(*) AS customers, avg(avg_order_value) AS v FROM segmented GROUP BY ALL),
+usable AS (
+  SELECT offer_id, baseline_conversion AS b, expected_conversion AS e, coalesce(discount_rate, 0) AS d FROM offers
+  WHERE baseline_conversion BETWEEN 0 AND 1 AND expected_conversion BETWEEN 0 AND 1
+    AND coalesce(discount_rate, 0) BETWEEN 0 AND 1
+)
+SELECT segment, offer_id, customers, v AS avg_order_value, customers * b * v AS baseline_revenue,
+       customers * e * v * (1 - d) AS net_revenue, customers * e * v * (1 - d) - customers * b * v AS incremental_revenue,
+       customers * e AS expected_orders
+FROM aud CROSS JOIN usable"""
+
+
 def oracle_sql() -> dict[str, str]:
     return {
         "dedup_lines": DEDUP_LINES,
@@ -224,4 +262,7 @@ def oracle_sql() -> dict[str, str]:
         "cluster_stability": CLUSTER_STABILITY,
         "merchandise_lines": MERCHANDISE_LINES,
         "top_products": TOP_PRODUCTS,
+        "spend_histogram": SPEND_HISTOGRAM,
+        "segment_strategy": SEGMENT_STRATEGY,
+        "audience_revenue_projection": AUDIENCE_REVENUE_PROJECTION,
     }
