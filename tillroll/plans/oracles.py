@@ -247,6 +247,22 @@ SELECT segment, offer_id, customers, v AS avg_order_value, customers * b * v AS
 FROM aud CROSS JOIN usable"""
 
 
+WEEKLY_REVENUE = _with(CLASSIFIED) + """,
+lines AS (
+  SELECT country, invoice_date, revenue, (date_trunc('week', invoice_date)::DATE + 6) AS week_ending
+  FROM clean WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL AND isfinite(revenue) AND revenue >= 0
+),
+e AS (SELECT max(week_ending) AS e, max(invoice_date)::DATE < max(week_ending) AS dropped FROM lines),
+sums AS (SELECT country, week_ending, sum(revenue) AS revenue FROM lines GROUP BY ALL),
+firsts AS (SELECT country, min(week_ending) AS f FROM sums GROUP BY country),
+spine AS (
+  SELECT country, unnest(generate_series(f, CASE WHEN dropped AND f < e THEN e - 7 ELSE e END, INTERVAL 7 DAY))::DATE AS week_ending
+  FROM firsts, e
+)
+SELECT s.country, s.week_ending, coalesce(m.revenue, 0.0) AS revenue
+FROM spine s LEFT JOIN sums m ON s.country IS NOT DISTINCT FROM m.country AND s.week_ending = m.week_ending"""
+
+
 def oracle_sql() -> dict[str, str]:
     return {
         "dedup_lines": DEDUP_LINES,
@@ -265,4 +281,5 @@ def oracle_sql() -> dict[str, str]:
         "spend_histogram": SPEND_HISTOGRAM,
         "segment_strategy": SEGMENT_STRATEGY,
         "audience_revenue_projection": AUDIENCE_REVENUE_PROJECTION,
+        "weekly_revenue": WEEKLY_REVENUE,
     }
