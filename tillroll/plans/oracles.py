@@ -263,6 +263,22 @@ SELECT s.country, s.week_ending, coalesce(m.revenue, 0.0) AS revenue
 FROM spine s LEFT JOIN sums m ON s.country IS NOT DISTINCT FROM m.country AND s.week_ending = m.week_ending"""
 
 
+FORECAST_FEATURES = """
+SELECT country, week_ending, lag_1, lag_2, lag_4, lag_13, rolling_mean_4, rolling_mean_13, trend::INTEGER AS trend,
+       week_sin, week_cos, revenue
+FROM (
+  SELECT country, week_ending, revenue, row_number() OVER w - 1 AS trend,
+         lag(revenue, 1) OVER w AS lag_1, lag(revenue, 2) OVER w AS lag_2,
+         lag(revenue, 4) OVER w AS lag_4, lag(revenue, 13) OVER w AS lag_13,
+         avg(revenue) OVER (w ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS rolling_mean_4,
+         avg(revenue) OVER (w ROWS BETWEEN 13 PRECEDING AND 1 PRECEDING) AS rolling_mean_13,
+         sin(2 * pi() * weekofyear(week_ending) / 52.18) AS week_sin,
+         cos(2 * pi() * weekofyear(week_ending) / 52.18) AS week_cos
+  FROM (""" + WEEKLY_REVENUE + """) AS weekly
+  WINDOW w AS (PARTITION BY country ORDER BY week_ending)
+) WHERE trend >= 13"""
+
+
 def oracle_sql() -> dict[str, str]:
     return {
         "dedup_lines": DEDUP_LINES,
@@ -282,4 +298,5 @@ def oracle_sql() -> dict[str, str]:
         "segment_strategy": SEGMENT_STRATEGY,
         "audience_revenue_projection": AUDIENCE_REVENUE_PROJECTION,
         "weekly_revenue": WEEKLY_REVENUE,
+        "forecast_features": FORECAST_FEATURES,
     }
