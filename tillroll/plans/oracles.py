@@ -279,6 +279,39 @@ FROM (
 ) WHERE trend >= 13"""
 
 
+HOLDOUT = """
+WITH f AS (""" + FORECAST_FEATURES + """),
+numbered AS (
+  SELECT *, count(*) OVER (PARTITION BY country) AS n,
+         row_number() OVER (PARTITION BY country ORDER BY week_ending DESC) AS back
+  FROM f
+),
+held AS (
+  SELECT country, week_ending, greatest(4, least(8, n // 4))::INTEGER AS holdout_weeks, revenue AS actual, lag_1, rolling_mean_4
+  FROM numbered WHERE n >= 20 AND back <= greatest(4, least(8, n // 4))
+),
+preds AS (
+  SELECT country, holdout_weeks, actual, 'naive_last' AS method, lag_1 AS prediction FROM held UNION ALL
+  SELECT country, holdout_weeks, actual, 'rolling_mean_4', rolling_mean_4 FROM held
+)"""
+
+FORECAST_ACCURACY = HOLDOUT + """,
+per AS (
+  SELECT country, method, max(holdout_weeks) AS holdout_weeks, avg(abs(actual - prediction)) AS mae,
+         sqrt(avg((actual - prediction) ^ 2)) AS rmse,
+         avg(CASE WHEN actual <> 0 THEN abs(actual - prediction) / abs(actual) END) AS mape,
+         avg(actual) AS mean_actual
+  FROM preds GROUP BY ALL
+)
+SELECT p.country, p.method, p.holdout_weeks, p.mae, p.rmse, p.mape, p.mean_actual,
+       CASE WHEN p.mean_actual > 0 THEN p.mae / p.mean_actual ELSE 'inf'::DOUBLE END AS relative_mae,
+       CASE WHEN (CASE WHEN p.mean_actual > 0 THEN p.mae / p.mean_actual ELSE 'inf'::DOUBLE END) <= 0.20 THEN 'high'
+            WHEN (CASE WHEN p.mean_actual > 0 THEN p.mae / p.mean_actual ELSE 'inf'::DOUBLE END) <= 0.40 THEN 'medium'
+            ELSE 'low' END AS reliability,
+       p.method <> 'naive_last' AND p.mae < q.mae AS beats_naive
+FROM per p JOIN per q ON p.country IS NOT DISTINCT FROM q.country AND q.method = 'naive_last'"""
+
+
 def oracle_sql() -> dict[str, str]:
     return {
         "dedup_lines": DEDUP_LINES,
@@ -299,4 +332,5 @@ def oracle_sql() -> dict[str, str]:
         "audience_revenue_projection": AUDIENCE_REVENUE_PROJECTION,
         "weekly_revenue": WEEKLY_REVENUE,
         "forecast_features": FORECAST_FEATURES,
+        "forecast_accuracy": FORECAST_ACCURACY,
     }
