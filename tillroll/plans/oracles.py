@@ -312,6 +312,11 @@ SELECT p.country, p.method, p.holdout_weeks, p.mae, p.rmse, p.mape, p.mean_actua
 FROM per p JOIN per q ON p.country IS NOT DISTINCT FROM q.country AND q.method = 'naive_last'"""
 
 
+FORECAST_BAND = HOLDOUT + """
+SELECT country, method, round_even(quantile_cont(abs(actual - prediction), 0.9), 2) AS band
+FROM preds GROUP BY ALL"""
+
+
 def oracle_sql() -> dict[str, str]:
     return {
         "dedup_lines": DEDUP_LINES,
@@ -333,4 +338,5 @@ def oracle_sql() -> dict[str, str]:
         "weekly_revenue": WEEKLY_REVENUE,
         "forecast_features": FORECAST_FEATURES,
         "forecast_accuracy": FORECAST_ACCURACY,
+        "forecast_band": FORECAST_BAND,
     }
