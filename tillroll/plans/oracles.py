@@ -317,6 +317,14 @@ SELECT country, method, round_even(quantile_cont(abs(actual - prediction), 0.9),
 FROM preds GROUP BY ALL"""
 
 
+PROPENSITY_BY_SEGMENT = _with(CLASSIFIED, FEATURES) + """
+SELECT rule_segment AS segment, grouping(rule_segment) = 1 AS is_total, count(*) AS customers,
+       avg(p) AS mean_probability, count(*) FILTER (WHERE p >= 0.60) AS flagged_customers,
+       (count(*) FILTER (WHERE p >= 0.60)) / count(*) AS flagged_share
+FROM (SELECT rule_segment, recency / (recency + 90.0) AS p FROM segmented)
+GROUP BY ROLLUP (rule_segment)"""
+
+
 def oracle_sql() -> dict[str, str]:
     return {
         "dedup_lines": DEDUP_LINES,
@@ -339,4 +347,5 @@ def oracle_sql() -> dict[str, str]:
         "forecast_features": FORECAST_FEATURES,
         "forecast_accuracy": FORECAST_ACCURACY,
         "forecast_band": FORECAST_BAND,
+        "propensity_by_segment": PROPENSITY_BY_SEGMENT,
     }
