@@ -325,6 +325,17 @@ FROM (SELECT rule_segment, recency / (recency + 90.0) AS p FROM segmented)
 GROUP BY ROLLUP (rule_segment)"""
 
 
+SNAPSHOT_CALENDAR = _with(CLASSIFIED) + """,
+b AS (
+  SELECT min(invoice_date)::DATE AS first, max(invoice_date)::DATE AS last FROM clean
+  WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL AND isfinite(revenue) AND revenue >= 0
+),
+t AS (SELECT * FROM (VALUES ('repeat', 30), ('churn', 90)) AS v(target, horizon_days))
+SELECT target, unnest(generate_series(first + 90, last - horizon_days, INTERVAL 30 DAY))::DATE AS snapshot_date,
+       horizon_days::INTEGER AS horizon_days
+FROM b, t"""
+
+
 def oracle_sql() -> dict[str, str]:
     return {
         "dedup_lines": DEDUP_LINES,
@@ -348,4 +359,5 @@ def oracle_sql() -> dict[str, str]:
         "forecast_accuracy": FORECAST_ACCURACY,
         "forecast_band": FORECAST_BAND,
         "propensity_by_segment": PROPENSITY_BY_SEGMENT,
+        "snapshot_calendar": SNAPSHOT_CALENDAR,
     }
