@@ -336,6 +336,15 @@ SELECT target, unnest(generate_series(first + 90, last - horizon_days, INTERVAL
 FROM b, t"""
 
 
+CATALOG_SUMMARY = _with(CLASSIFIED, MERCH) + r"""
+SELECT (SELECT count(DISTINCT stock_code) FROM merchandise) AS distinct_products,
+       (SELECT count(DISTINCT description) FROM merchandise) AS distinct_product_names,
+       true AS category_field_available, 'category' AS category_field,
+       count(DISTINCT c) AS distinct_categories
+FROM (SELECT regexp_replace(category, '^[\s\x{00A0}\x{2000}-\x{200A}\x{3000}]+|[\s\x{00A0}\x{2000}-\x{200A}\x{3000}]+$', '', 'g') AS c
+      FROM clean) WHERE c IS NOT NULL AND c <> ''"""
+
+
 def oracle_sql() -> dict[str, str]:
     return {
         "dedup_lines": DEDUP_LINES,
@@ -360,4 +369,5 @@ def oracle_sql() -> dict[str, str]:
         "forecast_band": FORECAST_BAND,
         "propensity_by_segment": PROPENSITY_BY_SEGMENT,
         "snapshot_calendar": SNAPSHOT_CALENDAR,
+        "catalog_summary": CATALOG_SUMMARY,
     }
