@@ -7,7 +7,7 @@ word was seen, and are learned by expectation-maximisation on held-out counts:
 each text of a held-out sample is taken out of the counts that predict it.
 
 Counting is exact over the whole corpus.  Texts are dealt to blocks; each block
-sends its distinct words and word pairs, as sorted hashes, to the part of the
+sends its distinct words and word pairs, as steps between sorted hashes, to the part of the
 hash range that adds them up, and gets their totals back.  So a word that stands
 in every text is sent once per block, and no vocabulary is held in one place.
 """
@@ -46,6 +46,15 @@ def _sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return word, pair ^ (pair >> np.uint64(31)), lengths
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit values with their first bytes together, then their second bytes and so on, which compresses well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def _cuts(keys: np.ndarray, parts: int) -> np.ndarray:
     """Where each part of the hash range begins among sorted keys."""
     return np.append(np.searchsorted(keys, np.array([i * 2**64 // parts for i in range(parts)], np.uint64)), len(keys))
@@ -61,7 +70,7 @@ def _count_block(texts: pa.Table, parts: int) -> pa.Table:
         counts = np.bincount(inverse[training], minlength=len(keys)).astype(np.uint32)
         cuts = _cuts(keys, parts)
         rows += [
-            (part, order, keys[a:b].tobytes(), counts[a:b].tobytes())
+            (part, order, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), counts[a:b].tobytes())
             for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
             if b > a
         ]
@@ -74,12 +83,12 @@ def _count_block(texts: pa.Table, parts: int) -> pa.Table:
 
 def _add_up(sent: pa.Table) -> pa.Table:
     """Replace each block's counts in one part of the hash range by the totals of all blocks."""
-    keys = [np.frombuffer(k, np.uint64) for k in sent.column("keys").to_pylist()]
+    keys = [np.cumsum(_unpack(k, np.uint64)) for k in sent.column("keys").to_pylist()]
     counts = np.concatenate([np.frombuffer(c, np.uint32) for c in sent.column("counts").to_pylist()])
     _, inverse = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(inverse, weights=counts).astype(np.int64)[inverse]
     ends = np.cumsum([len(k) for k in keys])
-    back = [totals[end - len(k) : end].tobytes() for k, end in zip(keys, ends)]
+    back = [_pack(totals[end - len(k) : end]) for k, end in zip(keys, ends)]
     return sent.select(["block", "word_order", "part"]).append_column("totals", pa.array(back, pa.binary()))
 
 
@@ -94,7 +103,7 @@ def _look_up(texts: pa.Table, totals: pa.Table) -> pa.Table:
     packed = totals.column("totals").to_pylist()
     columns = {}
     for order, name, codes in ((1, "words", word), (2, "pairs", pair)):
-        counts = np.frombuffer(b"".join(p for p, o in zip(packed, of_order) if o == order), np.int64)
+        counts = np.concatenate([np.empty(0, np.int64), *(_unpack(p, np.int64) for p, o in zip(packed, of_order) if o == order)])
         columns[name] = counts[np.unique(codes, return_inverse=True)[1]]
     ends = np.cumsum(lengths)
     held = texts.column("tuning").to_numpy()
@@ -158,7 +167,7 @@ def score_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     tuning_share: float = 0.1,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Train on the texts for which ``training`` is true, and score all texts.
 
