@@ -16,22 +16,24 @@ from tillroll.session import ensure_checkpoint_dir
 SLICE_BYTES = 4 << 20
 
 
-def text_slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each part stay below ``max_bytes``.
+    """Cut batches so that each part has at most ``most`` bytes of text, or values of a list column.
 
-    A longer text comes alone and whole.  Empty batches are passed over.
+    A longer text or list comes alone and whole.  Empty batches are passed over.
     """
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        sizes = pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False).astype(np.int64)
         ends = np.cumsum(sizes, dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 

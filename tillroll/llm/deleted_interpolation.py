@@ -22,12 +22,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import segment_sums
+from tillroll.llm.batches import segment_sums, slices
 from tillroll.session import work_path
 
 _START, _END = (np.uint64(xxhash.xxh64_intdigest(mark)) for mark in (b" ", b""))
 #: Steps per doubling in which held-out counts are grouped before the weights are learned.
 _STEPS = 4
+#: Words whose probabilities are computed at once.
+_WORDS = 500_000
 
 
 def _sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -222,10 +224,8 @@ def score_texts(
     n, v = n or 0, round(v or 0)
 
     def group_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "other_words", _WORDS):
             words, lengths = _flat(batch.column("other_words"))
-            if not len(words):
-                continue
             pairs, _ = _flat(batch.column("other_pairs"))
             contexts = _contexts(words, lengths, train_texts - 1)
             word_step = np.where(words > 0, np.round(_STEPS * np.log2(np.maximum(words, 1))), -1)
@@ -254,7 +254,7 @@ def score_texts(
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "words", _WORDS):
             words, lengths = _flat(batch.column("words"))
             pairs, _ = _flat(batch.column("pairs"))
             contexts = _contexts(words, lengths, train_texts)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.stats import exact_quantiles
-from tillroll.llm.batches import id_text, segment_sums, text_slices, utf8_texts
+from tillroll.llm.batches import id_text, segment_sums, slices, utf8_texts
 from tillroll.session import ensure_checkpoint_dir
 
 #: Buckets for hashed n-grams.
@@ -58,7 +58,7 @@ def fit_importance(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-        for part in text_slices(batches):
+        for part in slices(batches):
             buckets, counts = _buckets(utf8_texts(part))
             chosen = np.array([bool(t) for t in part.column("target").to_pylist()])
             raw += np.bincount(buckets, minlength=BUCKETS)
@@ -97,7 +97,7 @@ def resample(
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in slices(batches):
             buckets, counts = _buckets(utf8_texts(part))
             weights = segment_sums(shared.value[buckets], counts)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(weights)], ["doc_id", "log_weight"])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import id_text, text_slices
+from tillroll.llm.batches import id_text, slices
 
 _SIZE = 1 << 14
 #: ASCII characters that are no letters separate words.
@@ -100,7 +100,7 @@ def fit_languages(
     )
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in slices(batches):
             rows = [
                 (lang, doc_id, *ngram_counts(text))
                 for lang, doc_id, text in zip(*(part.column(c).to_pylist() for c in ("lang", "doc_id", "text")))
@@ -155,7 +155,7 @@ def identify_languages(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def classified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in slices(batches):
             rows = [shared.value.classify(t) for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import id_text, text_slices, utf8_texts
+from tillroll.llm.batches import id_text, slices, utf8_texts
 from tillroll.llm.components import connected_components
 from tillroll.session import ensure_checkpoint_dir
 
@@ -57,7 +57,7 @@ def fingerprints(
     """``(doc_id, fingerprint)`` of every text, the fingerprint as a signed long; null text counts as empty."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in slices(batches):
             codes = np.array([simhash64(t, shingle_words) for t in utf8_texts(part)], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(codes.view(np.int64))], ["doc_id", "fingerprint"]

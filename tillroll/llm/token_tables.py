@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import id_text, text_slices, utf8_texts
+from tillroll.llm.batches import id_text, slices, utf8_texts
 
 #: White-space separated pieces whose ids a worker remembers at a time.
 _REMEMBERED = 400_000
@@ -103,7 +103,7 @@ def write_token_table(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
         before = 0
-        for part in text_slices(batches):
+        for part in slices(batches):
             ids, counts = encoder.encode(utf8_texts(part), end_id)
             ends = np.cumsum(counts)
             starts = ends - counts

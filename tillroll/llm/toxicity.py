@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import id_text, text_slices
+from tillroll.llm.batches import id_text, slices
 
 #: Cyrillic and Greek letters that look like Latin ones, and digits and signs used as letters.
 LOOKALIKES = {
@@ -136,7 +136,7 @@ def fit_toxicity(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
-        for part in text_slices(batches):
+        for part in slices(batches):
             for text, label in zip(part.column("text").to_pylist(), part.column("label").to_pylist()):
                 seen[label].update(_beginnings(text, shortest, longest))
                 seen[label][""] += 1
@@ -185,7 +185,7 @@ def fit_toxicity(
 def _features(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = model.automaton()
-        for part in text_slices(batches):
+        for part in slices(batches):
             rows = [model.features(machine, t) for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import id_text, text_slices, utf8_texts
+from tillroll.llm.batches import id_text, slices, utf8_texts
 
 #: Benchmark text that one index holds.
 BLOCK_BYTES = 8 << 20
@@ -164,7 +164,7 @@ def benchmark_passages(
     def search(index_of):
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = index_of.value
-            for part in text_slices(batches):
+            for part in slices(batches):
                 counts, passages = [], []
                 for text in utf8_texts(part):
                     words = passage_words(text)
