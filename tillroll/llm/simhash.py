@@ -78,9 +78,12 @@ def fingerprint_links(codes: DataFrame, max_bits: int = 2) -> DataFrame:
     code = F.col("fingerprint")
     # Step 64 stands for the code itself, 0-31 and 32-63 for a changed bit of either segment.
     flipped = F.expr("if(step = 64, 0L, shiftleft(1L, step))")
+    # The codes are few bytes but become 65 times as many rows, so they are spread over all tasks again.
+    tasks = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = (
         codes.select(code)
         .distinct()
+        .repartition(tasks)
         .select(code, F.explode(F.sequence(F.lit(0), F.lit(64))).alias("step"))
         .select(code.bitwiseXOR(flipped).alias("entry"), flipped.alias("bit"), (F.col("step") == 64).alias("itself"))
         .groupBy("entry")

@@ -8,8 +8,10 @@ any ids, without reading the rest.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,25 +20,31 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import id_text, slices, utf8_texts
 
-#: White-space separated pieces whose ids a worker remembers at a time.
-_REMEMBERED = 400_000
+#: Pieces whose ids a worker remembers at a time.
+_REMEMBERED = 600_000
+
+#: A word of letters and digits that ends in an ASCII one, or anything else up to the next white space.
+_PIECE = re.compile(rb"[A-Za-z0-9\x80-\xff]*[A-Za-z0-9](?![A-Za-z0-9\x80-\xff])|\S+")
 
 
 class PieceEncoder:
-    """Encodes texts with a ``tokenizers`` file that drops white space.
+    """Encodes texts with a ``tokenizers`` file that drops white space and case.
 
-    No token of such a tokenizer spans white space, so a text's ids are the ids
-    of its pieces one after another, and every distinct piece is encoded once.
+    No token of such a tokenizer spans white space or the end of a word, so a
+    text's ids are the ids of its pieces one after another, and every distinct
+    piece is encoded once.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        if self._tokenizer.encode("a  b", add_special_tokens=False).ids != [
-            i for t in "ab" for i in self._tokenizer.encode(t, add_special_tokens=False).ids
-        ]:
-            raise ValueError("the tokenizer keeps white space; texts can't be encoded piece by piece")
+        whole = self._tokenizer.encode("aB,  c", add_special_tokens=False).ids
+        if whole != [i for t in ("ab", ",", "c") for i in self._tokenizer.encode(t, add_special_tokens=False).ids]:
+            raise ValueError("the tokenizer keeps case or white space; texts can't be encoded piece by piece")
+        # Special tokens are told apart by case.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._marks = [token.content.lower().encode() for token in added]
         self._forget()
 
     def _forget(self) -> None:
@@ -44,21 +52,28 @@ class PieceEncoder:
         self._starts = np.zeros(1, np.int64)
         self._ids = np.empty(0, np.int32)
 
+    def _pieces(self, text: bytes) -> list[bytes]:
+        folded = text.lower()
+        return _PIECE.findall(text if any(mark in folded for mark in self._marks) else folded)
+
+    def _learn(self, new: list[bytes]) -> None:
+        encoded = self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
+        ids = [e.ids for e in encoded]
+        self._numbers.update(zip(new, range(len(self._numbers), len(self._numbers) + len(new))))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))])
+
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, each text closed by ``end_id``, and the number of ids of each text."""
         if len(self._numbers) > _REMEMBERED:
             self._forget()
-        pieces = [text.split() for text in texts]
-        new = list({p for words in pieces for p in words if p not in self._numbers})
-        encoded = [e.ids for e in self._tokenizer.encode_batch([p.decode() for p in new], add_special_tokens=False)]
-        first = len(self._numbers)
-        self._numbers.update(zip(new, range(first, first + len(new))))
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
-        self._ids = np.concatenate([self._ids, np.array([i for ids in encoded for i in ids], np.int32)])
+        by_text = [self._pieces(text) for text in texts]
+        counts = np.fromiter(map(len, by_text), np.int64, len(by_text))
+        pieces = list(chain.from_iterable(by_text))
+        self._learn(list(set(pieces).difference(self._numbers)))
 
-        counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        numbers = np.fromiter((self._numbers[p] for words in pieces for p in words), np.int64, int(counts.sum()))
+        numbers = np.fromiter(map(self._numbers.__getitem__, pieces), np.int64, len(pieces))
         sizes = self._starts[numbers + 1] - self._starts[numbers]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         flat = self._ids[np.repeat(self._starts[numbers] - ends[:-1], sizes) + np.arange(ends[-1])]
