@@ -47,7 +47,7 @@ def source_targets(sources: DataFrame, weight: Column, share: float, most_passes
     )
 
 
-def _shuffled(index: str, size: str, key: str, rounds: int = 32) -> str:
+def _shuffled(index: str, size: str, key: str, rounds: int = 24) -> str:
     """``index`` under a pseudorandom permutation of ``0 .. size - 1`` (swap-or-not shuffle)."""
     return (
         f"aggregate(sequence(1, {rounds}), {index}, (x, r) ->"
@@ -72,7 +72,7 @@ def draw_blocks(targets: DataFrame, block_words: int, shards: int, seed: int = 4
     # A large source is unrolled in runs of 10,000 slots, each made where it lands.
     run = 10_000
     runs = slots.select("*", F.explode(F.sequence(F.lit(0), F.floor(F.col("slots") / run))).alias("run"))
-    runs = runs.repartition(F.xxhash64("source", "run"))
+    runs = runs.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     numbered = runs.where(F.col("run") * run < F.col("slots")).select(
         "source", "blocks", F.explode(F.expr(f"sequence(run * {run}, least((run + 1) * {run}, slots) - 1)")).alias("slot")
     )
@@ -93,7 +93,7 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
-    block_words: int = 64,
+    block_words: int = 128,
     shards: int = 64,
     most_passes: float = 2.0,
     seed: int = 42,
@@ -134,7 +134,8 @@ def mix_sources(
         .select(F.col("source").alias("piece_source"), F.col("block").alias("piece_block"), "doc_id", "start", "length")
     )
     here = F.col("source").eqNullSafe(F.col("piece_source")) & (F.col("block") == F.col("piece_block"))
-    mixed = drawn.join(pieces, here).drop("piece_source", "piece_block")
+    # The slots are made from a few rows, so their number can't be told in advance; both sides are shuffled.
+    mixed = drawn.hint("merge").join(pieces, here).drop("piece_source", "piece_block")
 
     taken = mixed.groupBy("doc_id").agg(F.sum("length").alias("taken"))
     per_source = targets.select(F.col("source").alias("_source"), "source_size", "target")

@@ -101,12 +101,10 @@ def _balanced_centres(sample: np.ndarray, lists: int, rounds: int = 15) -> np.nd
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``vec_id`` and ``vector`` of the rows with a finite, non-zero vector of the table's usual length."""
+    """``vec_id`` and ``vector`` of the rows with a finite, non-zero vector."""
     values = df.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    values = values.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
-    usual = values.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return values.where(F.size("vector") == (usual["n"] if usual else 0))
+    return values.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
 
 
 def build_index(vectors: DataFrame, list_size: int = 256, sample_size: int = 20_000) -> CentroidGraph | None:
@@ -188,6 +186,9 @@ def nearest_neighbours(
     spark = df.sparkSession
     schema = "query_id long, vec_id long, score double"
     vectors = usable_vectors(df, id_col, vector_col)
+    usual = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    of_length = F.size("vector") == (usual["n"] if usual else 0)
+    vectors = vectors.where(of_length)
     index = build_index(vectors, list_size)
     if index is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -195,7 +196,7 @@ def nearest_neighbours(
     equal = Window.partitionBy("vector").orderBy("vec_id")
     listed = vectors.withColumn("n", F.row_number().over(equal)).where(F.col("n") <= k + 1).drop("n")
     postings = _in_lists(listed, index, False, boundary_ratio, copies).persist()
-    asked = _in_lists(usable_vectors(queries, id_col, vector_col), index, True, search_ratio, None).persist()
+    asked = _in_lists(usable_vectors(queries, id_col, vector_col).where(of_length), index, True, search_ratio, None).persist()
 
     def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
         return rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / size).alias(name))

@@ -160,7 +160,7 @@ def fit_toxicity(
             & (F.col("toxic") * F.lit(n_clean + 1) > 8 * F.col("clean") * F.lit(n_toxic + 1))
         ).collect()
         toxic, clean = (Counter({r["entry"]: r[c] for r in telling}) for c in ("toxic", "clean"))
-        lexicon = _pick_entries(toxic, clean, n_toxic, n_clean, least_docs, least_weight=2.0)
+        lexicon = _pick_entries(toxic, clean, n_toxic, n_clean, least_docs, least_weight=3.0)
         spared = set(map(lambda phrase: fold(phrase)[1:], exceptions))
         if lexicon:
             begins = F.array_contains(
