@@ -42,7 +42,7 @@ def close_rows(left, right, rel=1e-6):
     assert len(left) == len(right), f"row counts differ: {len(left)} != {len(right)}"
 
     def key(row):
-        return tuple("" if v is None else str(_norm(v)) for v in row)
+        return tuple((v is not None, str(_norm(v))) for v in row)
 
     a = sorted(left, key=key)
     b = sorted(right, key=key)

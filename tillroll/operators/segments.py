@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.stats import attach, exact_quantiles
+from tillroll.functions.stats import attach, exact_quantiles, null_safe_join
 
 MODEL_FEATURES = ["recency", "frequency", "monetary", "avg_order_value", "unique_products"]
 
@@ -236,7 +236,8 @@ def audience_summary(customers: DataFrame, recency_floor: int = 90, high_value_q
     segs = customers.select(F.col("rule_segment").alias("segment")).distinct()
     whole = customers.sparkSession.range(1).select(F.lit(None).cast("string").alias("segment"))
     points = segs.unionByName(whole).select("segment", F.inline(options))
-    out = points.join(matched, ["segment", "minimum_recency", "high_value"], "left")
+    # A null segment or recency floor is a grid point of its own.
+    out = null_safe_join(points, matched, ["segment", "minimum_recency", "high_value"], "left")
     out = attach(attach(out, total), threshold)
     return out.select(
         "segment",
