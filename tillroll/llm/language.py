@@ -89,15 +89,13 @@ def fit_languages(
     cosine of a sample text in the nearest centroid's language.  Rows without text,
     letters or language are not learned from.
     """
+    named = labelled.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
+    ).where("lang is not null and text is not null")
+    # Ids are picked without their texts; there are per_language of them for each language.
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (
-        labelled.select(
-            F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
-        )
-        .where("lang is not null and text is not null")
-        .withColumn("n", F.row_number().over(order))
-        .where(F.col("n") <= per_language)
-    )
+    ids = named.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    picked = named.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

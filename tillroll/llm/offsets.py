@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that share one bucket, on average.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 4_000
 
 
 def running_offsets(df: DataFrame, group: list[str], order: list[Column], key: Column, sizes: dict[str, str]) -> DataFrame:

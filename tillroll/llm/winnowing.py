@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -55,13 +56,22 @@ def _gram_hashes(ids: np.ndarray, width: int) -> np.ndarray:
     return code
 
 
+def _slide(values: np.ndarray, window: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` over every ``window`` consecutive values."""
+    n = len(values) - window + 1
+    out = values[:n].copy()
+    for shift in range(1, window):
+        pick(out, values[shift : shift + n], out=out)
+    return out
+
+
 def _winnow(codes: np.ndarray, window: int) -> np.ndarray:
     """Positions of the codes that are smallest in some window of ``window`` codes."""
     if not len(codes):
         return np.empty(0, np.int64)
-    padded = np.concatenate([np.full(window - 1, _NEVER), codes, np.full(window - 1, _NEVER)])
-    lowest = np.lib.stride_tricks.sliding_window_view(padded, window).min(axis=1)
-    highest = np.lib.stride_tricks.sliding_window_view(lowest, window).max(axis=1)
+    edge = np.full(window - 1, _NEVER)
+    lowest = _slide(np.concatenate([edge, codes, edge]), window, np.minimum)
+    highest = _slide(lowest, window, np.maximum)
     return np.flatnonzero((codes == highest) & (codes != _NEVER))
 
 
@@ -101,7 +111,7 @@ class PassageIndex:
                     yield at, item, start
 
     def passages(self, ids: np.ndarray) -> list[tuple[int, int, str | None]]:
-        """``(start, end, item name)`` of every passage shared with an item; ``ids`` from :meth:`word_ids`."""
+        """``(start, end, item name)`` of every passage shared with an item; ``ids`` are word numbers, 0 for words that no item has."""
         found = []
         done: dict[tuple[int, int], int] = {}
         for at, item, start in self._seeds(ids):
@@ -119,9 +129,17 @@ class PassageIndex:
                 found.append((a, end, name))
         return found
 
-    def word_ids(self, words: list[bytes]) -> np.ndarray:
-        """Item word numbers; 0 for words that no item has."""
-        return np.fromiter((self.vocabulary.get(w, 0) for w in words), np.int64, len(words))
+    def search(self, texts: list[list[bytes]]) -> list[list[tuple[int, int, str | None]]]:
+        """:meth:`passages` of several texts, given as lists of words."""
+        # Texts are searched as one, each closed by a word that no item has.
+        words = list(chain.from_iterable(chain(text, [b""]) for text in texts))
+        ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
+        starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        found: list[list[tuple[int, int, str | None]]] = [[] for _ in texts]
+        for a, b, name in self.passages(ids):
+            text = int(np.searchsorted(starts, a, side="right")) - 1
+            found[text].append((a - int(starts[text]), b - int(starts[text]), name))
+        return found
 
 
 def _index_blocks(
@@ -165,12 +183,9 @@ def benchmark_passages(
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = index_of.value
             for part in slices(batches):
-                counts, passages = [], []
-                for text in utf8_texts(part):
-                    words = passage_words(text)
-                    counts.append(len(words))
-                    hits = index.passages(index.word_ids(words)) if words else []
-                    passages.append([{"start": a, "end": b, "item_id": name} for a, b, name in hits])
+                words = [passage_words(text) for text in utf8_texts(part)]
+                counts = [len(w) for w in words]
+                passages = [[{"start": a, "end": b, "item_id": name} for a, b, name in hits] for hits in index.search(words)]
                 kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("item_id", pa.string())]))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(passages, kind)],
