@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import id_text, slices, utf8_texts
 
 #: Pieces whose ids a worker remembers at a time.
-_REMEMBERED = 600_000
+_REMEMBERED = 1_200_000
 
 #: A word of letters and digits that ends in an ASCII one, or anything else up to the next white space.
 _PIECE = re.compile(rb"[A-Za-z0-9\x80-\xff]*[A-Za-z0-9](?![A-Za-z0-9\x80-\xff])|\S+")
@@ -35,7 +35,7 @@ class PieceEncoder:
     piece is encoded once.
     """
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, end_id: int) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -45,16 +45,20 @@ class PieceEncoder:
         # Special tokens are told apart by case.
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._marks = [token.content.lower().encode() for token in added]
+        self._end_id = end_id
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
-        self._starts = np.zeros(1, np.int64)
-        self._ids = np.empty(0, np.int32)
+        # The empty piece stands for the end of a text.
+        self._numbers: dict[bytes, int] = {b"": 0}
+        self._starts = np.array([0, 1], np.int64)
+        self._ids = np.array([self._end_id], np.int32)
 
     def _pieces(self, text: bytes) -> list[bytes]:
         folded = text.lower()
-        return _PIECE.findall(text if any(mark in folded for mark in self._marks) else folded)
+        pieces = _PIECE.findall(text if any(mark in folded for mark in self._marks) else folded)
+        pieces.append(b"")
+        return pieces
 
     def _learn(self, new: list[bytes]) -> None:
         encoded = self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
@@ -64,8 +68,8 @@ class PieceEncoder:
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))])
 
-    def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in one array, each text closed by ``end_id``, and the number of ids of each text."""
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in one array, each text closed by the end id, and the number of ids of each text."""
         if len(self._numbers) > _REMEMBERED:
             self._forget()
         by_text = [self._pieces(text) for text in texts]
@@ -77,19 +81,18 @@ class PieceEncoder:
         sizes = self._starts[numbers + 1] - self._starts[numbers]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         flat = self._ids[np.repeat(self._starts[numbers] - ends[:-1], sizes) + np.arange(ends[-1])]
-        text_ends = ends[np.cumsum(counts)]
-        return np.insert(flat, text_ends, end_id).astype(np.int32), np.diff(text_ends, prepend=0) + 1
+        return flat, np.diff(ends[np.cumsum(counts)], prepend=0)
 
 
-_encoders: dict[int, PieceEncoder] = {}
+_encoders: dict[tuple[int, int], PieceEncoder] = {}
 
 
-def _encoder(tokenizer_json: str) -> PieceEncoder:
+def _encoder(tokenizer_json: str, end_id: int) -> PieceEncoder:
     """The worker process's encoder, kept between tasks."""
-    key = zlib.crc32(tokenizer_json.encode())
+    key = (zlib.crc32(tokenizer_json.encode()), end_id)
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = PieceEncoder(tokenizer_json)
+        _encoders[key] = PieceEncoder(tokenizer_json, end_id)
     return _encoders[key]
 
 
@@ -116,10 +119,10 @@ def write_token_table(
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer.value)
+        encoder = _encoder(tokenizer.value, end_id)
         before = 0
         for part in slices(batches):
-            ids, counts = encoder.encode(utf8_texts(part), end_id)
+            ids, counts = encoder.encode(utf8_texts(part))
             ends = np.cumsum(counts)
             starts = ends - counts
             tokens = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
