@@ -80,7 +80,7 @@ def test_mix_reaches_targets_within_limits(spark):
 ODD_TEXTS = [
     None, "", "  ", "It's THE end, isn't it?", "passé,… «déjà»… á, Á.x", "a b c ,;d", "x1y22 3.14e-5",
     "<|endoftext|> <|ENDOFTEXT|> b<|startoftext|>B", "\x1c\x1d a\x00b", "word " * 60_000, "漢字かな交じり文。🙂🙂!", "İstanbul ΣΑΣ",
-]
+]
 
 
 def test_token_files_hold_the_tokenizers_ids_in_order(spark):
