@@ -8,7 +8,8 @@ any ids, without reading the rest.
 
 from __future__ import annotations
 
-import re
+import os
+import string
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -18,13 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import id_text, slices, utf8_texts
+from tillroll.llm.batches import id_text, slices
 
-#: Pieces whose ids a worker remembers at a time.
-_REMEMBERED = 1_200_000
+#: Pieces whose ids a worker remembers before it starts anew.
+_REMEMBERED = 800_000
 
-#: A word of letters and digits that ends in an ASCII one, or anything else up to the next white space.
-_PIECE = re.compile(rb"[A-Za-z0-9\x80-\xff]*[A-Za-z0-9](?![A-Za-z0-9\x80-\xff])|\S+")
+# What a byte can be: white space, a letter or digit, part of a longer character, anything else.
+_SPACE, _WORD, _LONG, _OTHER = range(4)
+_KIND = np.full(256, _OTHER, np.uint8)
+_KIND[list(b" \t\n\r\f\v")] = _SPACE
+_KIND[list(string.ascii_letters.encode() + string.digits.encode())] = _WORD
+_KIND[128:] = _LONG
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 class PieceEncoder:
@@ -36,6 +42,8 @@ class PieceEncoder:
     """
 
     def __init__(self, tokenizer_json: str, end_id: int) -> None:
+        # Tasks already keep every core busy; threads of their own only add memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -54,11 +62,32 @@ class PieceEncoder:
         self._starts = np.array([0, 1], np.int64)
         self._ids = np.array([self._end_id], np.int32)
 
-    def _pieces(self, text: bytes) -> list[bytes]:
-        folded = text.lower()
-        pieces = _PIECE.findall(text if any(mark in folded for mark in self._marks) else folded)
-        pieces.append(b"")
-        return pieces
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts in one array, and how many each text has.
+
+        A piece ends at white space, and where a letter or digit is followed by
+        another ASCII character.  Texts with a special token are cut at white
+        space alone and keep their case.
+        """
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
+        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+        ends = ends - ends[0]
+        folded = _LOWER[raw]
+        searched = folded.tobytes()
+        marked = any(mark in searched for mark in self._marks)
+
+        kind = _KIND[raw]
+        solid = kind != _SPACE
+        first = solid.copy()
+        first[1:] &= ~solid[:-1] | ((kind[:-1] == _WORD) & (kind[1:] == _OTHER) & (not marked))
+        opening = ends[:-1][np.diff(ends) > 0]
+        first[opening] = solid[opening]
+        starts = np.flatnonzero(first)
+        offsets = np.append(np.cumsum(solid, dtype=np.int32)[starts] - 1, np.count_nonzero(solid)).astype(np.int32)
+        kept = (raw if marked else folded)[solid]
+        pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(kept)])
+        return pieces, np.diff(np.searchsorted(starts, ends))
 
     def _learn(self, new: list[bytes]) -> None:
         encoded = self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
@@ -68,20 +97,22 @@ class PieceEncoder:
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))])
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, each text closed by the end id, and the number of ids of each text."""
         if len(self._numbers) > _REMEMBERED:
             self._forget()
-        by_text = [self._pieces(text) for text in texts]
-        counts = np.fromiter(map(len, by_text), np.int64, len(by_text))
-        pieces = list(chain.from_iterable(by_text))
-        self._learn(list(set(pieces).difference(self._numbers)))
-
-        numbers = np.fromiter(map(self._numbers.__getitem__, pieces), np.int64, len(pieces))
+        pieces, counts = self._cut(texts)
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self._learn([piece for piece in distinct if piece not in self._numbers])
+
+        known = np.fromiter(map(self._numbers.__getitem__, distinct), np.int64, len(distinct))
+        # The end of each text is piece 0.
+        numbers = np.insert(known[coded.indices.to_numpy()], np.cumsum(counts), 0)
         sizes = self._starts[numbers + 1] - self._starts[numbers]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         flat = self._ids[np.repeat(self._starts[numbers] - ends[:-1], sizes) + np.arange(ends[-1])]
-        return flat, np.diff(ends[np.cumsum(counts)], prepend=0)
+        return flat, np.diff(ends[np.cumsum(counts + 1)], prepend=0)
 
 
 _encoders: dict[tuple[int, int], PieceEncoder] = {}
@@ -122,7 +153,7 @@ def write_token_table(
         encoder = _encoder(tokenizer.value, end_id)
         before = 0
         for part in slices(batches):
-            ids, counts = encoder.encode(utf8_texts(part))
+            ids, counts = encoder.encode(part.column("text"))
             ends = np.cumsum(counts)
             starts = ends - counts
             tokens = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
