@@ -152,3 +152,19 @@ def test_weekly_revenue_drops_partial_week_and_fills_gaps(spark):
         ("A", "2024-01-21", 5.0),
         ("B", "2024-01-21", 3.0),
     ]
+
+
+def test_ranking_metrics_match_counting_with_many_scores_and_ties(spark):
+    draw = np.random.default_rng(5)
+    scores = np.concatenate([draw.random(3000), draw.integers(0, 5, 500) / 4])
+    labels = (draw.random(len(scores)) < scores).astype(int)
+    rows = spark.createDataFrame(
+        [("many", float(p), int(y)) for p, y in zip(scores, labels)] + [("one class", 0.5, 1)], "target string, p double, label int"
+    )
+    found = {r["target"]: r for r in P.ranking_metrics(rows).collect()}
+    good, bad = scores[labels == 1], scores[labels == 0]
+    wins = (good[:, None] > bad).sum() + 0.5 * (good[:, None] == bad).sum()
+    precision = [labels[scores >= p].mean() for p in good]
+    assert found["many"]["roc_auc"] == pytest.approx(wins / (len(good) * len(bad)), rel=1e-12)
+    assert found["many"]["average_precision"] == pytest.approx(np.mean(precision), rel=1e-12)
+    assert found["one class"]["roc_auc"] is None and found["one class"]["average_precision"] == 1

@@ -102,6 +102,27 @@ def exact_quantiles(
     return picked.agg(*outs)
 
 
+def totals_below(df: DataFrame, by: str, order: str, sums: dict[str, str], ranges: int = 100) -> DataFrame:
+    """Add, per row, sums over the rows of its group with a smaller ``order`` value.
+
+    ``sums`` maps new column names to the columns they sum; ``order`` values are
+    distinct within a group, and null is the smallest.  Each group is split at
+    quantiles into about ``ranges`` parts that are summed apart, and every part
+    starts from the total of those before it.  There must be few groups, none null.
+    """
+    cuts = df.groupBy(by).agg(F.percentile_approx(order, [i / ranges for i in range(1, ranges)]).alias("_cuts"))
+    parts = df.join(F.broadcast(cuts), by).withColumn(
+        "_part", F.coalesce(F.size(F.filter("_cuts", lambda cut: cut < F.col(order))), F.lit(0))
+    )
+    earlier = Window.partitionBy(by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(by, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.groupBy(by, "_part").agg(*[F.sum(c).alias(f"_{n}") for n, c in sums.items()])
+    starts = starts.select(by, "_part", *[F.coalesce(F.sum(f"_{n}").over(earlier), F.lit(0)).alias(f"_{n}") for n in sums])
+    placed = parts.select("*", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(n) for n, c in sums.items()])
+    joined = placed.join(F.broadcast(starts), [by, "_part"])
+    return joined.select(*df.columns, *[(F.col(n) + F.col(f"_{n}")).alias(n) for n in sums])
+
+
 def average_rank_pct(value: str | Column, partition: Sequence[str]) -> Column:
     """Percent rank with tied values sharing the mean of their ranks.
 

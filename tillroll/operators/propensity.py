@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_finite, whole_days
-from tillroll.functions.stats import exact_quantiles
+from tillroll.functions.stats import exact_quantiles, totals_below
 
 # Targets and their horizons in days: repeat buys within 30 days, churn does
 # not buy within 90.
@@ -305,25 +305,20 @@ def ranking_metrics(scored: DataFrame, p: str = "p", label: str = "label", by: s
     """ROC-AUC (ties count half) and step-wise average precision per group.
 
     Rows are first reduced to one row per distinct score with its positive
-    and negative counts; the cumulative windows then run over distinct scores
-    only.
+    and negative counts; running totals over the scores are then built from
+    score ranges, so no task ranks all of them.
     """
     per = scored.groupBy(by, F.col(p).alias("_p")).agg(
         F.sum(F.col(label)).cast("bigint").alias("_pos"), F.sum(1 - F.col(label)).cast("bigint").alias("_neg")
     )
-    up = Window.partitionBy(by).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    down = Window.partitionBy(by).orderBy(F.col("_p").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    per = per.select(
-        "*",
-        F.coalesce(F.sum("_neg").over(up), F.lit(0)).alias("_neg_below"),
-        F.sum("_pos").over(down).alias("_tp"),
-        F.sum("_neg").over(down).alias("_fp"),
-    )
-    agg = per.groupBy(by).agg(
-        F.sum("_pos").alias("positives"),
-        F.sum("_neg").alias("negatives"),
+    totals = per.groupBy(by).agg(F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"))
+    placed = totals_below(per, by, "_p", {"_pos_below": "_pos", "_neg_below": "_neg"}).join(F.broadcast(totals), by)
+    # Of the rows with at least this score, the share of positives.
+    found = F.col("positives") - F.col("_pos_below")
+    precision = found / (found + F.col("negatives") - F.col("_neg_below"))
+    agg = placed.groupBy(by, "positives", "negatives").agg(
         F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_auc_num"),
-        F.sum(F.col("_pos") * (F.col("_tp") / (F.col("_tp") + F.col("_fp")))).alias("_ap_num"),
+        F.sum(F.col("_pos") * precision).alias("_ap_num"),
     )
     return agg.select(
         by,

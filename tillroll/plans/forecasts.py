@@ -16,13 +16,19 @@ from tillroll.plans.customers import clean_lines, customer_table
 
 log = logging.getLogger(__name__)
 KEY = "country"
+#: The key of the one series that holds all revenue.
+WHOLE = "series"
 
 
 def _weekly(spark: SparkSession, data_dir: str, key: str = KEY) -> DataFrame:
     lines = R.model_filtered(clean_lines(spark, data_dir))
     if key == "rule_segment":
         labels = segments.rule_segments(customer_table(spark, data_dir)).select("customer_id", "rule_segment")
-        lines = lines.join(labels, "customer_id")
+        # One row per customer and day, so that no customer weighs much in the join.
+        days = lines.groupBy("customer_id", F.to_date("invoice_date").alias("invoice_date"))
+        lines = days.agg(F.sum("revenue").alias("revenue")).join(labels, "customer_id")
+    if key == WHOLE:
+        lines = lines.withColumn(WHOLE, F.lit("all"))
     weekly, dropped = R.weekly_revenue(lines, key)
     if dropped:
         log.info("incomplete last week dropped from weekly revenue by %s", key)
@@ -80,9 +86,9 @@ def forecast_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.totals(fc, R.accuracy(preds, KEY), KEY)
 
 
-def _ridge(spark: SparkSession, data_dir: str):
-    weekly = _weekly(spark, data_dir)
-    runs = R.ridge_runs(weekly, KEY).persist(StorageLevel.MEMORY_AND_DISK)
+def _ridge(spark: SparkSession, data_dir: str, key: str = KEY):
+    weekly = _weekly(spark, data_dir, key)
+    runs = R.ridge_runs(weekly, key).persist(StorageLevel.MEMORY_AND_DISK)
     return weekly, runs
 
 
@@ -98,11 +104,11 @@ def forecast_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.drivers(R.ridge_coefficients(runs, KEY), KEY)
 
 
-def _all_predictions(weekly: DataFrame, runs: DataFrame) -> DataFrame:
-    feats = R.forecast_features(weekly, KEY)
-    base = R.baseline_holdout(feats, KEY)
-    cols = [KEY, "week_ending", "holdout_weeks", "actual", "method", "prediction"]
-    return base.select(*cols).unionByName(R.ridge_holdout(runs, feats, KEY).select(*cols))
+def _all_predictions(weekly: DataFrame, runs: DataFrame, key: str = KEY) -> DataFrame:
+    feats = R.forecast_features(weekly, key)
+    base = R.baseline_holdout(feats, key)
+    cols = [key, "week_ending", "holdout_weeks", "actual", "method", "prediction"]
+    return base.select(*cols).unionByName(R.ridge_holdout(runs, feats, key).select(*cols))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,21 +117,32 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.select_method(_all_predictions(weekly, runs), KEY)
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """12-week forecast per country with the backtest-selected method and a
-    band from that method's holdout errors."""
-    weekly, runs = _ridge(spark, data_dir)
-    preds = _all_predictions(weekly, runs)
-    chosen = R.select_method(preds, KEY).where("selected").select(KEY, "method")
-    bands = R.band(preds, KEY)
-    baseline = R.baseline_forecast(weekly, bands, KEY, preds)
+def _selected_forecast(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    """The forecast of each series by its best method in the backtest, with the accuracy it showed there."""
+    weekly, runs = _ridge(spark, data_dir, key)
+    preds = _all_predictions(weekly, runs, key)
+    chosen = R.select_method(preds, key).where("selected").select(key, "method")
+    bands = R.band(preds, key)
+    baseline = R.baseline_forecast(weekly, bands, key, preds)
     ridge = runs.where(F.col("kind") == "forecast").select(
-        KEY, F.lit("ridge").alias("method"), "step", "week_ending", F.col("value").alias("forecast")
+        key, F.lit("ridge").alias("method"), "step", "week_ending", F.col("value").alias("forecast")
     )
-    ridge = null_safe_join(ridge, bands, [KEY, "method"], "left").select(
-        KEY, "method", "step", "week_ending", "forecast",
+    ridge = null_safe_join(ridge, bands, [key, "method"], "left").select(
+        key, "method", "step", "week_ending", "forecast",
         F.greatest(F.lit(0.0), F.col("forecast") - F.col("band")).alias("lower"),
         (F.col("forecast") + F.col("band")).alias("upper"),
     )
     every = baseline.unionByName(ridge)
-    return null_safe_join(every, chosen, [KEY, "method"])
+    accuracy = R.accuracy(preds, key).select(key, "method", "mae", "relative_mae", "reliability", "beats_naive")
+    return null_safe_join(null_safe_join(every, chosen, [key, "method"]), accuracy, [key, "method"])
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """12-week forecast per country with the backtest-selected method, a band
+    from that method's holdout errors, and its reliability."""
+    return _selected_forecast(spark, data_dir, KEY)
+
+
+def total_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same forecast for the revenue of all countries together."""
+    return _selected_forecast(spark, data_dir, WHOLE).drop(WHOLE)

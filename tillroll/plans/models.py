@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +36,14 @@ class PanelRun:
         self.panel = P.persist(P.labelled_panel(self.lines, self.plan))
         P.check_two_classes(self.panel)
 
+    @cached_property
     def split_table(self) -> DataFrame:
         return P.temporal_split(self.panel, self.plan)
 
+    @cached_property
     def split_panel(self) -> DataFrame:
-        self.split_table()
+        """The panel with each row's part; both parts were checked to hold both classes."""
+        self.split_table
         return P.with_split(self.panel, self.plan)
 
 
@@ -63,13 +68,15 @@ def purchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train / valid assignment of each target's snapshots."""
-    return PanelRun(spark, data_dir).split_table()
+    return PanelRun(spark, data_dir).split_table
 
 
 def _standardized(run: PanelRun, fit: str) -> DataFrame:
-    panel = run.split_panel()
+    panel = run.split_panel
     basis = panel.where(F.col("split") == "train") if fit == "train" else panel
+    # One row per target, computed once.
     stats = P.feature_statistics(basis)
+    stats = run.spark.createDataFrame(stats.collect(), stats.schema)
     return P.standardize(panel, stats), stats
 
 
@@ -79,12 +86,12 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return z.select("target", "snapshot_date", "customer_id", *P.PANEL_FEATURES)
 
 
-def fitted_coefficients(run: PanelRun, model_dir: str | None = None):
-    """Coefficients of the 'train' fit (training rows, training statistics)
-    and the 'all' fit (all rows, statistics recomputed) of both targets."""
+def fitted_coefficients(run: PanelRun, model_dir: str | None = None, fits: Sequence[str] = ("train", "all")):
+    """Coefficients and statistics of the 'train' fit (training rows, training
+    statistics) and the 'all' fit (all rows, statistics recomputed) per target."""
     rows = []
     stats = {}
-    for fit in ("train", "all"):
+    for fit in fits:
         z, st = _standardized(run, fit)
         z = P.persist(z.where(F.col("split") == "train") if fit == "train" else z)
         stats[fit] = st
@@ -104,7 +111,7 @@ def propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid_stand_in(run: PanelRun) -> DataFrame:
-    return run.split_panel().where(F.col("split") == "valid").withColumn("p", P.stand_in_score())
+    return run.split_panel.where(F.col("split") == "valid").withColumn("p", P.stand_in_score())
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,13 +129,13 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout Brier score and split sizes of the stand-in score per target."""
     run = PanelRun(spark, data_dir)
-    return P.validation_summary(_valid_stand_in(run), run.split_table())
+    return P.validation_summary(_valid_stand_in(run), run.split_table)
 
 
 def model_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked standardised coefficients of each all-row model."""
-    coefs, _ = fitted_coefficients(PanelRun(spark, data_dir))
-    return P.model_drivers(coefs.where(F.col("fit") == "all").drop("fit"))
+    coefs, _ = fitted_coefficients(PanelRun(spark, data_dir), fits=["all"])
+    return P.model_drivers(coefs.drop("fit"))
 
 
 def scoring_features(lines: DataFrame) -> DataFrame:
@@ -138,9 +145,8 @@ def scoring_features(lines: DataFrame) -> DataFrame:
     return feats.customer_features(lines, F.lit(instant).cast("timestamp_ntz"))
 
 
-def scored_customers(spark: SparkSession, data_dir: str, run: PanelRun | None = None, model_dir: str | None = None) -> DataFrame:
-    run = run or PanelRun(spark, data_dir)
-    coefs, stats = fitted_coefficients(run, model_dir)
+def scored_customers(spark: SparkSession, data_dir: str, run: PanelRun, coefs: DataFrame, stats: dict) -> DataFrame:
+    """Probabilities of every customer today under the all-row fits."""
     base = scoring_features(run.lines)
     targets = F.array(*[F.lit(t) for t in run.plan["targets"]])
     rows = base.select("customer_id", *P.PANEL_FEATURES, F.explode(targets).alias("target"))
@@ -152,7 +158,8 @@ def scored_customers(spark: SparkSession, data_dir: str, run: PanelRun | None =
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn and repeat probability of every customer with its rule segment."""
-    return scored_customers(spark, data_dir)
+    run = PanelRun(spark, data_dir)
+    return scored_customers(spark, data_dir, run, *fitted_coefficients(run, fits=["all"]))
 
 
 def propensity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,16 +173,16 @@ def _prediction(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     model_dir = work_path(spark, f"{target}-model")
     # Holdout quality of the model fitted on training snapshots.
     coefs, stats = fitted_coefficients(run, model_dir)
-    panel = run.split_panel()
+    panel = run.split_panel
     z_valid = P.standardize(panel, stats["train"]).where(F.col("split") == "valid")
     valid = P.score(z_valid, coefs.where(F.col("fit") == "train").drop("fit"))
     metrics = P.ranking_metrics(valid, p="probability").join(
-        P.validation_summary(valid, run.split_table(), p="probability"), "target"
+        P.validation_summary(valid, run.split_table, p="probability"), "target"
     )
     metrics.write.parquet(f"{model_dir}/validation")
     for row in metrics.collect():
         log.info("%s validation: %s", target, row.asDict())
-    scored = scored_customers(spark, data_dir, run)
+    scored = scored_customers(spark, data_dir, run, coefs, stats)
     return P.propensity_by_segment(scored.where(F.col("target") == target))
 
 
