@@ -19,11 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import id_text, slices
+from tillroll.llm.batches import SLICE_BYTES, batch_bytes, id_text, slices
 
 #: Pieces whose ids a worker remembers before it starts anew.
 _REMEMBERED = 800_000
 
+#: Pieces that are encoded in one call.
+_ENCODED_AT_ONCE = 4_000
+
 # What a byte can be: white space, a letter or digit, part of a longer character, anything else.
 _SPACE, _WORD, _LONG, _OTHER = range(4)
 _KIND = np.full(256, _OTHER, np.uint8)
@@ -90,8 +93,11 @@ class PieceEncoder:
         return pieces, np.diff(np.searchsorted(starts, ends))
 
     def _learn(self, new: list[bytes]) -> None:
-        encoded = self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
+        ids: list[list[int]] = []
+        # Encodings are large until only their ids are kept.
+        for i in range(0, len(new), _ENCODED_AT_ONCE):
+            texts = [piece.decode() for piece in new[i : i + _ENCODED_AT_ONCE]]
+            ids += [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         self._numbers.update(zip(new, range(len(self._numbers), len(self._numbers) + len(new))))
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
@@ -165,15 +171,18 @@ def write_token_table(
 
     ordered = id_text(docs, id_col, text_col).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     encoded = ordered.mapInArrow(encode, "doc_id long, shard_start long, n_tokens long, tokens array<int>")
-    (
+    written = (
         encoded.select(F.spark_partition_id().alias("shard"), "*")
         .write.option("compression", "zstd")
+        # Higher levels hardly shrink encoded ids.
+        .option("parquet.compression.codec.zstd.level", 1)
         .option("parquet.writer.version", "v2")
         .option("parquet.enable.dictionary", "true")
         .option("parquet.block.size", row_group_bytes)
         .option("parquet.page.size", page_bytes)
-        .parquet(path)
     )
+    with batch_bytes(docs.sparkSession, SLICE_BYTES):
+        written.parquet(path)
 
 
 def read_token_table(spark: SparkSession, path: str) -> DataFrame:
