@@ -168,6 +168,8 @@ def write_token_table(
                 ["doc_id", "shard_start", "n_tokens", "tokens"],
             )
             before += int(ends[-1])
+        # The worker process lives on; other tasks may need the memory.
+        pa.default_memory_pool().release_unused()
 
     ordered = id_text(docs, id_col, text_col).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     encoded = ordered.mapInArrow(encode, "doc_id long, shard_start long, n_tokens long, tokens array<int>")
