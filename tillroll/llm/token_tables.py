@@ -158,7 +158,8 @@ def write_token_table(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value, end_id)
         before = 0
-        for part in slices(batches):
+        # A batch is a little over SLICE_BYTES; don't cut off its last row.
+        for part in slices(batches, most=2 * SLICE_BYTES):
             ids, counts = encoder.encode(part.column("text"))
             ends = np.cumsum(counts)
             starts = ends - counts
