@@ -43,6 +43,25 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert {r["lang_pred"] for r in identify_languages(odd, untrained).collect()} == {"und"}
 
 
+def test_a_language_left_out_of_training_is_rejected(spark):
+    # Invented words of two known languages, and of a third that shares some syllables with them.
+    parts = SYLLABLES | {"zz": ["ka", "ber", "vlo", "nji", "gwe", "pfa", "dze"]}
+    rng = random.Random(11)
+    langs = ("xx", "yy", "zz")
+    rows = [
+        (i, " ".join("".join(rng.choices(parts[langs[i % 3]], k=rng.randint(1, 4))) for _ in range(rng.randint(20, 60))), langs[i % 3])
+        for i in range(900)
+    ]
+    # A few very short texts have next to nothing in common with the others of their language.
+    short = {"xx": ["Kaq.", "Toj.", "Riv.", "Mow."], "yy": ["Unq.", "Bej.", "Eiv.", "Scw."]}
+    rows += [(900 + 2 * i, text, lang) for i, (lang, text) in enumerate((lang, t) for lang in short for t in short[lang])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs.where("lang <> 'zz' and doc_id % 2 = 0"))
+    found = identify_languages(docs.where("doc_id % 2 = 1"), model).collect()
+    assert all(r["rejected"] for r in found if r["doc_id"] % 3 == 2)
+    assert sum(r["rejected"] for r in found if r["doc_id"] % 3 < 2) <= 3
+
+
 def test_toxicity_learns_beginnings_and_spares_exceptions(spark):
     rng = random.Random(3)
     # "grumf" stands for an insult that is inflected; "grumfeld" is a harmless name.

@@ -4,7 +4,8 @@ A text becomes a normalised vector of hashed three-byte n-grams, weighted by
 inverse document frequency.  Each language has several centroids, found by
 spherical k-means among its sample texts, so that prose, tables and shouting
 can each have their own.  A text gets the language of the centroid with the
-largest cosine, and is rejected if even that one is far.
+largest cosine, and is rejected if even that one is far.  Short texts share few
+n-grams with any centroid, so how far is too far depends on a text's length.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import id_text, slices
 
 _SIZE = 1 << 14
+#: Texts are grouped by the bit length of their number of distinct n-grams, from 0 to that of ``_SIZE``.
+_LENGTHS = _SIZE.bit_length() + 1
+#: Held-out texts that a length group needs for a bound of its own.
+_GROUP_TEXTS = 20
 #: ASCII characters that are no letters separate words.
 _LETTERS = {b: " " for b in range(128) if not chr(b).isalpha()}
 
@@ -43,7 +48,10 @@ def _has_letter(text: str | None) -> bool:
 
 @dataclass
 class LanguageModel:
-    """Centroids as columns of ``weights``, already multiplied by ``idf``."""
+    """Centroids as columns of ``weights``, already multiplied by ``idf``.
+
+    ``least`` has a row per centroid: the cosine a text must exceed, by length group.
+    """
 
     languages: list[str]
     idf: np.ndarray
@@ -59,18 +67,48 @@ class LanguageModel:
         cosines = tf @ self.weights[at] / norm if norm else np.zeros(len(self.languages))
         best = int(np.argmax(cosines))
         score = float(min(1.0, max(0.0, cosines[best])))
-        return self.languages[best], score, score < self.least[best]
+        return self.languages[best], score, score <= self.least[best, len(at).bit_length()]
 
 
-def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, float]:
-    """Spherical k-means from evenly spaced starts: unit centroids, and the smallest cosine of a row to its own."""
+def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
+    """Unit centroids by spherical k-means from evenly spaced starts."""
     centres = vectors[np.unique(np.linspace(0, len(vectors) - 1, k).astype(int))]
     for _ in range(rounds):
         near = np.argmax(vectors @ centres.T, axis=1)
         sums = np.stack([vectors[near == c].sum(axis=0) for c in range(len(centres))])
         size = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(size > 0, sums / np.maximum(size, 1e-12), centres)
-    return centres, float((vectors @ centres.T).max(axis=1).min())
+    return centres
+
+
+def _held_out_cosines(vectors: np.ndarray, k: int) -> np.ndarray:
+    """Each row's cosine to the nearest centroid learned from the other half of the rows."""
+    cosines = np.zeros(len(vectors))
+    if len(vectors) > 1:
+        for half in (0, 1):
+            cosines[half::2] = (vectors[half::2] @ _clusters(vectors[1 - half :: 2], k).T).max(axis=1)
+    return cosines
+
+
+def _least_cosines(lengths: np.ndarray, cosines: np.ndarray, quantile: float) -> np.ndarray:
+    """A low quantile of the cosines for every length group.
+
+    Groups with few texts are joined to the next shorter ones.  Below the shortest
+    group with enough texts the cosine falls with the root of the length, as
+    it does for texts that are drawn from the same words.
+    """
+    groups = np.array([int(n).bit_length() for n in lengths])
+    least = np.full(_LENGTHS, np.nan)
+    top = _LENGTHS
+    for group in range(_LENGTHS - 1, -1, -1):
+        inside = (groups >= group) & (groups < top)
+        if inside.sum() >= _GROUP_TEXTS:
+            least[group:top] = np.quantile(cosines[inside], quantile)
+            top = group
+    if top == _LENGTHS:
+        return np.full(_LENGTHS, cosines.min(initial=1.0))
+    least[:top] = least[top] * 0.5 ** ((top - np.arange(top)) / 2)
+    return least
 
 
 def fit_languages(
@@ -80,13 +118,15 @@ def fit_languages(
     lang_col: str = "lang",
     per_language: int = 1200,
     centroids: int = 4,
-    slack: float = 0.3,
+    quantile: float = 0.02,
+    slack: float = 0.7,
 ) -> LanguageModel:
     """Learn centroids from a sample of ``per_language`` texts of every labelled language.
 
     The sample is repeatable: the texts whose ids have the smallest hashes.  A
-    text is later rejected if its cosine is below ``slack`` times the smallest
-    cosine of a sample text in the nearest centroid's language.  Rows without text,
+    text is later rejected if its cosine is at most ``slack`` times the
+    ``quantile`` of the cosines that sample texts of similar length, held out of
+    the centroids, have in the nearest centroid's language.  Rows without text,
     letters or language are not learned from.
     """
     named = labelled.select(
@@ -129,17 +169,20 @@ def fit_languages(
             for i, (at, tf) in enumerate(zip(rows["at"], rows["tf"])):
                 dense[i, at] = tf * idf[at]
             dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-12)
-            centres, least = _clusters(dense, centroids)
-            return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": list(centres), "least": least})
+            # Copies of a text would vouch for each other.
+            once = ~pd.Series([at.tobytes() + tf.tobytes() for at, tf in zip(rows["at"], rows["tf"])]).duplicated().to_numpy()
+            least = slack * _least_cosines(rows["n"].to_numpy()[once], _held_out_cosines(dense[once], centroids), quantile)
+            centres = _clusters(dense, centroids)
+            return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": list(centres), "least": [least] * len(centres)})
 
         found = (
-            sample.groupBy("lang").applyInPandas(cluster, "lang string, centre array<float>, least double").collect()
+            sample.groupBy("lang").applyInPandas(cluster, "lang string, centre array<float>, least array<double>").collect()
         )
     finally:
         sample.unpersist()
     found.sort(key=lambda r: (r["lang"], r["centre"]))
     weights = np.array([r["centre"] for r in found], np.float32).reshape(-1, _SIZE).T * idf[:, None]
-    return LanguageModel([r["lang"] for r in found], idf, weights, slack * np.array([r["least"] for r in found]))
+    return LanguageModel([r["lang"] for r in found], idf, weights, np.array([r["least"] for r in found]).reshape(-1, _LENGTHS))
 
 
 def identify_languages(
