@@ -127,6 +127,17 @@ def test_neighbours_against_all_inner_products(spark):
     assert nearest_neighbours(table.where("vec_id >= 5000"), few).count() == 0
 
 
+def test_queries_on_the_centroid_of_a_tiny_list_find_all_neighbours(spark):
+    # Lone vectors, each at a right angle to the crowd, get centroids of their own.
+    rng = np.random.default_rng(8)
+    x = np.hstack([rng.normal(1, 0.05, size=(390, 4)), np.zeros((390, 10))])
+    x = np.vstack([x, np.eye(14)[4:]])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, table.where("vec_id >= 380"), k=20, list_size=10).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in got} == dict.fromkeys(range(380, 400), 20)
+
+
 def test_mixture_weights_rise_to_the_better_estimate():
     weights = learn_weights(np.array([0, 0, 3]), np.array([[0.1, 0.4], [0.1, 0.2], [0.5, 0.0]]), np.array([5.0, 5.0, 2.0]), size=4)
     assert weights[0, 1] > 0.95 and weights[3, 0] > 0.95 and np.allclose(weights.sum(axis=1), 1)

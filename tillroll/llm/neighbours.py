@@ -4,7 +4,8 @@ Centroids learned from a sample divide the vectors into lists of similar size.
 A vector near the boundary of several clusters is put into each of their lists.
 A graph over the centroids, small enough for a task's memory, is searched for the
 lists of a vector; a query reads every list whose centroid is at most a set
-ratio farther than the nearest one.  Inner products become distances by giving
+ratio farther than the nearest one, and further lists, nearest first, while those
+hold few vectors.  Inner products become distances by giving
 every vector one more component that brings it to the largest length of all.
 
 Lists and the queries that read them are cut into parts of bounded size, so a
@@ -51,15 +52,26 @@ class CentroidGraph:
             return np.hstack([vectors * (self.longest / length), np.zeros_like(length)])
         return np.hstack([vectors, np.sqrt(np.maximum(0, self.longest**2 - length**2))])
 
-    def lists(self, lifted: np.ndarray, ratio: float, most: int | None = None) -> Iterator[np.ndarray]:
-        """For each vector the centroids found within ``ratio`` times the nearest one's distance, nearest first."""
+    def lists(
+        self, lifted: np.ndarray, ratio: float, most: int | None = None, sizes: np.ndarray | None = None, enough: int = 0
+    ) -> Iterator[np.ndarray]:
+        """For each vector the centroids found within ``ratio`` times the nearest one's distance, nearest first.
+
+        With the ``sizes`` of all lists, there are as many more centroids as it
+        takes for their lists to hold ``enough`` entries together, or all.
+        """
         for i in range(0, len(lifted), 256):
             block = lifted[i : i + 256]
             found = self._search(block, ratio)
             order = np.argsort(found, axis=1, kind="stable")
-            for distances, near in zip(found, order):
+            for x, distances, near in zip(block, found, order):
                 count = int((distances <= ratio * distances[near[0]]).sum())
-                yield near[: max(1, count if most is None else min(count, most))]
+                count = max(1, count if most is None else min(count, most))
+                if sizes is not None and sizes[near[:count]].sum() < enough:
+                    # The search may not have met enough centroids, so all are compared.
+                    near = np.argsort(((self.centres - x) ** 2).sum(axis=1), kind="stable")
+                    count = max(count, int(np.searchsorted(np.cumsum(sizes[near]), enough)) + 1)
+                yield near[:count]
 
     def _search(self, x: np.ndarray, ratio: float) -> np.ndarray:
         """Distances to the centroids that the search has met, infinity for all others."""
@@ -124,14 +136,23 @@ def build_index(vectors: DataFrame, list_size: int = 256, sample_size: int = 20_
     return CentroidGraph(_balanced_centres(lifted, lists), longest)
 
 
-def _in_lists(vectors: DataFrame, index: CentroidGraph, query: bool, ratio: float, most: int | None) -> DataFrame:
-    shared = vectors.sparkSession.sparkContext.broadcast(index)
+def _in_lists(
+    vectors: DataFrame,
+    index: CentroidGraph,
+    ratio: float,
+    most: int | None = None,
+    sizes: np.ndarray | None = None,
+    enough: int = 0,
+) -> DataFrame:
+    """Every vector once for each of its lists; with ``sizes``, the vectors are queries."""
+    shared = vectors.sparkSession.sparkContext.broadcast((index, sizes))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                graph = shared.value
-                found = list(graph.lists(graph.lift(_matrix(batch.column("vector")), query), ratio, most))
+                graph, held = shared.value
+                lifted = graph.lift(_matrix(batch.column("vector")), query=held is not None)
+                found = list(graph.lists(lifted, ratio, most, held, enough))
                 at = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(found), pa.int64()), batch.column("vec_id").take(at), batch.column("vector").take(at)],
@@ -181,7 +202,8 @@ def nearest_neighbours(
 
     A vector is listed under up to ``copies`` centroids within
     ``boundary_ratio`` of the nearest; a query reads all lists within
-    ``search_ratio``.  Larger ratios find more and cost more.
+    ``search_ratio``, and more until they hold at least ``4 * (k + 1)`` different
+    vectors or all there are.  Larger ratios find more and cost more.
     """
     spark = df.sparkSession
     schema = "query_id long, vec_id long, score double"
@@ -195,8 +217,14 @@ def nearest_neighbours(
     # Of equal vectors only the k + 1 smallest ids can be among a query's best.
     equal = Window.partitionBy("vector").orderBy("vec_id")
     listed = vectors.withColumn("n", F.row_number().over(equal)).where(F.col("n") <= k + 1).drop("n")
-    postings = _in_lists(listed, index, False, boundary_ratio, copies).persist()
-    asked = _in_lists(usable_vectors(queries, id_col, vector_col).where(of_length), index, True, search_ratio, None).persist()
+    postings = _in_lists(listed, index, boundary_ratio, copies).persist()
+    sizes = np.zeros(len(index.centres), np.int64)
+    for row in postings.groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect():
+        sizes[row["list"]] = row["n"]
+    # A vector is in at most ``copies`` of the lists that are counted.
+    enough = copies * 4 * (k + 1)
+    usable = usable_vectors(queries, id_col, vector_col).where(of_length)
+    asked = _in_lists(usable, index, search_ratio, sizes=sizes, enough=enough).persist()
 
     def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
         return rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / size).alias(name))
