@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import drop_ids
+from tillroll.llm.batches import drop_ids, number_copies
 from tillroll.llm.jobs import source_weight, tokenizer_path
 from tillroll.llm.language import fit_languages, identify_languages
 from tillroll.llm.mixing import mix_sources, mixed_documents
@@ -31,10 +31,11 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows that repeat an id are one document and stay or go together.
+    Rows that repeat an id stay or go together; of those with equal text one stays.
     """
     groups = simhash_groups(docs, shingle_words=3, max_bits=2)
-    return drop_ids(docs, groups.where("doc_id <> component_id").select("doc_id"))
+    kept = drop_ids(docs, groups.where("doc_id <> component_id").select("doc_id"))
+    return number_copies(kept, "doc_id", "text").where("_copy = 0").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillroll.llm.mixing import draw_blocks, mix_sources, mixed_documents
 from tillroll.llm.sharding import shard_by_size
 from tillroll.llm.token_tables import read_token_table, token_checksums, write_token_table
@@ -76,6 +77,20 @@ def test_mix_reaches_targets_within_limits(spark):
     assert seen == taken
 
 
+def test_repeated_rows_are_mixed_one_by_one_and_kept_once(spark):
+    rows = [(i, " ".join(f"w{i}_{j}" for j in range(40)), "a") for i in range(30)]
+    rows += [rows[3], rows[3], (5, "another text under a known id", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    report, pieces = mix_sources(docs, F.lit(1), 1.5, block_words=16)
+    got = report.collect()
+    assert len(got) == len(rows) and all(r["taken"] <= 2 * r["size"] for r in got)
+    mixed = [r["text"].split() for r in mixed_documents(docs, pieces).collect()]
+    assert all(len(words) == len(set(words)) for words in mixed)
+    assert sum(map(len, mixed)) == sum(r["taken"] for r in got)
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == sorted(set(rows))
+
+
 # Made-up texts with the marks that tokenizers treat specially.
 ODD_TEXTS = [
     None, "", "  ", "It's THE end, isn't it?", "passé,… «déjà»… á, Á.x", "a b c ,;d", "x1y22 3.14e-5",

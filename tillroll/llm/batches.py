@@ -8,7 +8,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import ensure_checkpoint_dir
@@ -77,6 +77,22 @@ def segment_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - lengths]
 
 
+def number_copies(docs: DataFrame, id_col: str, *same: str) -> DataFrame:
+    """Add ``_copy``, which counts the rows of an id, and of equal values of ``same``, from 0.
+
+    The order depends on the values of the rows only, so equal tables are numbered
+    alike.  Only rows whose id is repeated are moved.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    repeated = docs.groupBy(F.col(id_col).alias("_repeated")).count().where("count > 1").select("_repeated").checkpoint()
+    if repeated.isEmpty():
+        return docs.withColumn("_copy", F.lit(0))
+    here = F.col(id_col).eqNullSafe(F.col("_repeated"))
+    order = Window.partitionBy(id_col, *same).orderBy(F.xxhash64(*docs.columns))
+    several = docs.join(repeated, here, "left_semi").withColumn("_copy", F.row_number().over(order) - 1)
+    return docs.join(repeated, here, "left_anti").withColumn("_copy", F.lit(0)).unionByName(several)
+
+
 def drop_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id", broadcast_rows: int = 1_000_000) -> DataFrame:
     """The rows of ``docs`` whose id is not in the one column of ``ids``.
 

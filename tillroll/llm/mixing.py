@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import number_copies
 from tillroll.llm.offsets import running_offsets
 from tillroll.session import ensure_checkpoint_dir
 
@@ -107,20 +108,24 @@ def mix_sources(
     in words, ``source``, ``source_size``, ``target`` and ``taken``, the words
     the mix takes of it, repeats counted.  The second has a row for each piece of
     a document in the mix: ``shard``, ``source``, ``pass``, ``block``,
-    ``doc_id``, ``start`` and ``length`` in words.  The same documents and seed
+    ``doc_id``, ``copy``, ``start`` and ``length`` in words.  Rows that repeat an id
+    are documents of their own, told apart by ``copy``, from 0.  The same documents and seed
     always give the same mix.  Null and empty texts have size 0 and are never
     taken; a null source is a source of its own.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    sized = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).alias("source"), word_count(text_col).alias("size")
+    sized = number_copies(docs, id_col).select(
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.col("_copy").alias("copy"),
+        F.col(source_col).alias("source"),
+        word_count(text_col).alias("size"),
     ).checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     ranked = sources.withColumn("source_rank", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1)
     targets = source_targets(ranked, weight, share, most_passes).checkpoint()
 
     drawn = draw_blocks(targets, block_words, shards, seed)
-    laid = running_offsets(sized, ["source"], [F.col("doc_id")], F.xxhash64("doc_id"), {"before": "size"})
+    laid = running_offsets(sized, ["source"], [F.col("doc_id"), F.col("copy")], F.xxhash64("doc_id"), {"before": "size"})
     pieces = (
         laid.where("size > 0")
         .select(
@@ -131,17 +136,17 @@ def mix_sources(
         )
         .withColumn("start", F.greatest(F.lit(0), F.col("block") * block_words - F.col("before")))
         .withColumn("length", F.least("size", (F.col("block") + 1) * block_words - F.col("before")) - F.col("start"))
-        .select(F.col("source").alias("piece_source"), F.col("block").alias("piece_block"), "doc_id", "start", "length")
+        .select(F.col("source").alias("piece_source"), F.col("block").alias("piece_block"), "doc_id", "copy", "start", "length")
     )
     here = F.col("source").eqNullSafe(F.col("piece_source")) & (F.col("block") == F.col("piece_block"))
     # The slots are made from a few rows, so their number can't be told in advance; both sides are shuffled.
     mixed = drawn.hint("merge").join(pieces, here).drop("piece_source", "piece_block")
 
-    taken = mixed.groupBy("doc_id").agg(F.sum("length").alias("taken"))
+    taken = mixed.groupBy("doc_id", "copy").agg(F.sum("length").alias("taken"))
     per_source = targets.select(F.col("source").alias("_source"), "source_size", "target")
     report = (
         sized.join(F.broadcast(per_source), F.col("source").eqNullSafe(F.col("_source")))
-        .join(taken, "doc_id", "left")
+        .join(taken, ["doc_id", "copy"], "left")
         .select("doc_id", "size", "source", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
     )
     return report, mixed
@@ -150,15 +155,17 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The mix as documents, with the columns of ``docs``.
 
-    There is one row for each document and pass that takes any of it, holding the
-    words taken, in order and with the white space after them.  A column
-    ``n_chars`` is counted anew; all others are kept.
+    ``docs`` are the documents that the mix was made of.  There is one row for each
+    document and pass that takes any of it, holding the words taken, in order and
+    with the white space after them.  A column ``n_chars`` is counted anew; all
+    others are kept.
     """
-    taken = pieces.groupBy(F.col("doc_id").alias("_id"), "pass").agg(
+    taken = pieces.groupBy(F.col("doc_id").alias("_id"), F.col("copy").alias("_of"), "pass").agg(
         F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_spans"), F.sum("length").alias("_taken")
     )
     words = F.regexp_extract_all(F.col(text_col), F.lit("[^ \\t-\\r]+[ \\t-\\r]*"), F.lit(0))
-    joined = docs.join(taken.drop("pass"), F.col(id_col) == F.col("_id")).withColumn("_words", words)
+    here = (F.col(id_col) == F.col("_id")) & (F.col("_copy") == F.col("_of"))
+    joined = number_copies(docs, id_col).join(taken.drop("pass"), here).withColumn("_words", words)
     cut = F.expr("array_join(flatten(transform(_spans, s -> slice(_words, cast(s.start as int) + 1, cast(s.length as int)))), '')")
     text = F.when(F.col("_taken") == F.size("_words"), F.col(text_col)).otherwise(cut)
     replaced = joined.withColumn(text_col, text)
