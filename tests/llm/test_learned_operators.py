@@ -82,6 +82,26 @@ def test_toxicity_learns_beginnings_and_spares_exceptions(spark):
     assert got[1] == got[2] == got[4] < 0.5 < got[3]
 
 
+def test_toxicity_learns_many_rare_insults_but_not_the_words_of_copies(spark):
+    rng = random.Random(6)
+    # Made-up letter strings stand for 60 insults, each in one of 60 toxic texts.
+    insults = ["".join(rng.choices("bdfgwz", k=9)) for _ in range(60)]
+    rows = []
+    for i in range(3000):
+        words = _text(rng, "xx", 12).split()
+        if i % 3 == 0:
+            words[rng.randrange(12)] = insults[i // 3 % 60]
+        rows.append((i, " ".join(words), int(i % 3 == 0)))
+    copied = "schlung einber ungein berung einein ungschl berein schlein ungung einschl"
+    rows += [(3000 + i, f"{copied} {insults[0]} {i}", 1) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    held_out = F.floor(F.col("doc_id") / 180) % 5 == 0
+    model = fit_toxicity(docs, docs.where(~held_out | (F.col("doc_id") >= 3000)).select("doc_id", "toxic"))
+    scored = score_toxicity(docs.where(held_out & (F.col("doc_id") < 3000)), model).collect()
+    assert sum((r["score"] >= 0.7) == (r["doc_id"] % 3 == 0) for r in scored) >= 0.99 * len(scored)
+    assert not any(entry.strip() in copied for entry in model.lexicon)
+
+
 def test_toxicity_folds_digits_and_normalises_by_length():
     model = ToxicityModel({"idiot ": 2.0, "los": 1.0}, ["lost and found "])
     machine = model.automaton()

@@ -12,13 +12,14 @@ beginning of words, so that one entry covers all inflected forms.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,15 +80,54 @@ def _beginnings(text: str | None, shortest: int, longest: int) -> set[str]:
     return {w[:n] for w in words for n in range(shortest, min(len(w), longest) + 1)} | {f"{w} " for w in words}
 
 
+def _sketch(text: str | None, bins: int = 32) -> np.ndarray:
+    """The smallest hash of the text's three-word runs in each bin, -1 for empty bins."""
+    words = fold(text).split()
+    runs = {" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))}
+    hashes = np.fromiter((xxhash.xxh64_intdigest(r) >> 1 for r in runs), np.int64, len(runs))
+    least = np.full(bins, np.iinfo(np.int64).max)
+    np.minimum.at(least, hashes % bins, hashes)
+    return np.where(least == np.iinfo(np.int64).max, -1, least)
+
+
+def _near_copies(sketches: np.ndarray, alike: float = 0.4) -> np.ndarray:
+    """Marks the rows that agree with an earlier unmarked row in a share ``alike`` of the bins filled in either."""
+    copies = np.zeros(len(sketches), bool)
+    first = defaultdict(list)
+    for i, sketch in enumerate(sketches):
+        values = [v for v in sketch.tolist() if v >= 0]
+        met = sketches[np.unique([j for v in values for j in first[v]]).astype(int)]
+        filled = ((met >= 0) | (sketch >= 0)).sum(axis=1)
+        copies[i] = (((met == sketch) & (met >= 0)).sum(axis=1) >= alike * filled).any()
+        if not copies[i]:
+            for v in values:
+                first[v].append(i)
+    return copies
+
+
+def _least_ratio(toxic: int, clean: int, n_toxic: int, n_clean: int, z: float = 3.0) -> float:
+    """Lower confidence bound (Wilson) of how many times more often toxic texts have an entry than clean ones."""
+    n = toxic + clean
+    share = toxic / n
+    low = (share + z * z / (2 * n) - z * np.sqrt(share * (1 - share) / n + (z / (2 * n)) ** 2)) / (1 + z * z / n)
+    return float(low / (1 - low) * n_clean / n_toxic)
+
+
 def _pick_entries(
-    toxic: Counter, clean: Counter, n_toxic: int, n_clean: int, least_docs: int, least_weight: float
+    toxic: Counter, clean: Counter, n_toxic: int, n_clean: int, least_docs: int, least_weight: float, least_ratio: float = 2.0
 ) -> dict[str, float]:
     """Entries that mark toxic texts, the most telling first, none inside another."""
 
     def weight(entry: str) -> float:
         return float(np.log((toxic[entry] + 0.5) / (n_toxic + 1)) - np.log((clean[entry] + 0.5) / (n_clean + 1)))
 
-    weights = {e: w for e, n in toxic.items() if n >= least_docs and (w := weight(e)) >= least_weight}
+    weights = {
+        e: w
+        for e, n in toxic.items()
+        if n >= least_docs
+        and (w := weight(e)) >= least_weight
+        and _least_ratio(n, clean[e], n_toxic, max(1, n_clean)) >= least_ratio
+    }
     chosen: dict[str, float] = {}
     covered: set[str] = set()
     for entry in sorted(weights, key=lambda e: (-weights[e] * toxic[e], -len(e), e)):
@@ -134,10 +174,17 @@ def fit_toxicity(
     texts = id_text(docs, id_col, text_col).join(F.broadcast(sample[0].unionByName(sample[1])), "doc_id").persist()
     shortest = 4
 
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            sketches = pa.array([_sketch(t) for t in part.column("text").to_pylist()], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("label"), sketches], ["doc_id", "label", "sketch"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
         for part in slices(batches):
-            for text, label in zip(part.column("text").to_pylist(), part.column("label").to_pylist()):
+            for doc_id, text, label in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "label"))):
+                if doc_id in copies:
+                    continue
                 seen[label].update(_beginnings(text, shortest, longest))
                 seen[label][""] += 1
         entries = list(seen[0].keys() | seen[1].keys())
@@ -147,12 +194,16 @@ def fit_toxicity(
         )
 
     try:
+        # Near copies would make every word of their common text look telling, so one of them is counted.
+        copies: set[int] = set()
+        found = texts.mapInArrow(sketched, "doc_id long, label int, sketch array<long>").toPandas().sort_values("doc_id")
+        for _, rows in found.groupby("label"):
+            copies |= set(rows["doc_id"][_near_copies(np.stack(rows["sketch"]))].tolist())
         counts = texts.mapInArrow(count, "entry string, clean long, toxic long").groupBy("entry")
         counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).persist()
         sizes = counts.where("entry = ''").first()
         n_clean, n_toxic = (sizes["clean"], sizes["toxic"]) if sizes else (0, 0)
-        # An entry must recur in many toxic texts, beyond the copies of one of them.
-        least_docs = max(4, n_toxic // 50)
+        least_docs = 4
         # Rare beginnings and those usual in clean texts can't be entries.
         telling = counts.where(
             (F.col("entry") != "")
@@ -163,13 +214,11 @@ def fit_toxicity(
         lexicon = _pick_entries(toxic, clean, n_toxic, n_clean, least_docs, least_weight=3.0)
         spared = set(map(lambda phrase: fold(phrase)[1:], exceptions))
         if lexicon:
-            begins = F.array_contains(
-                F.array(*map(F.lit, lexicon)), F.col("start")
-            )
+            begins = F.broadcast(texts.sparkSession.createDataFrame([(e,) for e in lexicon], "start string"))
             harmless = (
                 counts.where((F.col("entry").endswith(" ")) & (F.col("clean") * F.lit(n_toxic + 1) >= F.col("toxic") * F.lit(n_clean + 1)))
                 .select("entry", F.explode(F.expr(f"transform(sequence({shortest}, {longest}), n -> left(entry, n))")).alias("start"))
-                .where(begins)
+                .join(begins, "start", "left_semi")
             )
             spared |= {r["entry"] for r in harmless.select("entry").distinct().collect()}
         model = ToxicityModel(lexicon, sorted(spared))
