@@ -26,6 +26,8 @@ _SIZE = 1 << 14
 _LENGTHS = _SIZE.bit_length() + 1
 #: Held-out texts that a length group needs for a bound of its own.
 _GROUP_TEXTS = 20
+#: Numbers of parts in which the ids of a language are ranked, one after the other.
+_RANKED_PARTS = (256, 16, 1)
 #: ASCII characters that are no letters separate words.
 _LETTERS = {b: " " for b in range(128) if not chr(b).isalpha()}
 
@@ -132,9 +134,11 @@ def fit_languages(
     named = labelled.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     ).where("lang is not null and text is not null")
-    # Ids are picked without their texts; there are per_language of them for each language.
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = named.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    # Ids are picked without their texts, in ever fewer parts by hash, so that no task ranks all ids of a language.
+    ids = named.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    for parts in _RANKED_PARTS:
+        order = Window.partitionBy("lang", F.pmod("hash", F.lit(parts))).orderBy("hash", "doc_id")
+        ids = ids.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
     picked = named.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
