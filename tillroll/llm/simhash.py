@@ -1,10 +1,8 @@
-"""Near-duplicate groups by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate groups by SimHash fingerprints and an index of Hamming balls.
 
-A fingerprint has two 32-bit segments.  The index lists every fingerprint under
-the codes of a small Hamming ball: all codes that change at most one bit of one
-segment and leave the other as it is.  Two fingerprints with up to two differing
-bits, in the same segment or in both, always share an entry, and an entry can
-hold 65 fingerprints at most, however many near copies the corpus has.  So no
+The index lists every fingerprint under all whole codes that differ from it in
+at most one bit.  Two fingerprints with up to two differing bits always share an
+entry, and an entry can hold 65 fingerprints at most, however many near copies the corpus has.  So no
 group is ever expanded into all of its pairs: each entry links its members to
 one of them.
 """
@@ -76,7 +74,7 @@ def fingerprint_links(codes: DataFrame, max_bits: int = 2) -> DataFrame:
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2: the index lists balls of one changed bit")
     code = F.col("fingerprint")
-    # Step 64 stands for the code itself, 0-31 and 32-63 for a changed bit of either segment.
+    # Step 64 stands for the code itself, 0-63 for a changed bit.
     flipped = F.expr("if(step = 64, 0L, shiftleft(1L, step))")
     # The codes are few bytes but become 65 times as many rows, so they are spread over all tasks again.
     tasks = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
