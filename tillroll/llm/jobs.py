@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import id_remainder
+from tillroll.llm.byte_pairs import BytePairCodec, decode_texts, encode_texts, read_ranks
 from tillroll.llm.deleted_interpolation import score_texts
 from tillroll.llm.importance import fit_importance, resample
 from tillroll.llm.language import fit_languages, identify_languages
@@ -130,3 +131,16 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def document_byte_pairs(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Encode all documents with a byte-level BPE vocabulary, decode the ids again, and report checksums of both."""
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    codec = BytePairCodec(read_ranks(ranks_file))
+    decoded = decode_texts(encode_texts(read_table(spark, data_dir, "documents"), codec), codec)
+    return decoded.select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
