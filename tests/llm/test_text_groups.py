@@ -105,5 +105,9 @@ def test_passages_equal_all_windows(spark, block_bytes):
     rows = contamination(benchmark_passages(docs, benchmark, block_bytes=block_bytes)).collect()
     got = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in rows}
     assert got == {i: _brute_hits(t, items) for i, t in enumerate(texts)}
+    repeated = docs.unionByName(docs).unionByName(docs.withColumn("doc_id", F.lit(3)))
+    rows = contamination(benchmark_passages(repeated, benchmark, block_bytes=block_bytes)).groupBy("doc_id").agg(F.count("*"), F.sum("n_hit")).collect()
+    hits = {i: _brute_hits(t, items)[1] for i, t in enumerate(texts)}
+    assert {r[0]: tuple(r)[1:] for r in rows} == {i: (2, 2 * n) if i != 3 else (2 + len(texts), 2 * n + sum(hits.values())) for i, n in hits.items()}
     clean = contamination(benchmark_passages(docs, benchmark.limit(0))).agg(F.sum("n_hit"), F.count("*")).first()
     assert tuple(clean) == (0, len(texts))

@@ -172,8 +172,8 @@ def benchmark_passages(
     A passage has at least ``window_words`` words in a row of an item, or is the
     whole of a shorter item.  Null and empty texts have no words and no
     passages; items without words are never found; items that repeat an id
-    count as one; an empty benchmark gives empty arrays.  With a benchmark in
-    several blocks, document ids must be unique.
+    count as one; an empty benchmark gives empty arrays.  Rows that repeat a
+    document id are searched one by one, whatever the size of the benchmark.
     """
     if not 1 <= gram_words <= window_words:
         raise ValueError("gram_words must lie between 1 and window_words")
@@ -188,26 +188,28 @@ def benchmark_passages(
                 passages = [[{"start": a, "end": b, "item_id": name} for a, b, name in hits] for hits in index.search(words)]
                 kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("item_id", pa.string())]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(passages, kind)],
-                    ["doc_id", "n_words", "passages"],
+                    [part.column("doc_id"), part.column("row"), pa.array(counts, pa.int64()), pa.array(passages, kind)],
+                    ["doc_id", "row", "n_words", "passages"],
                 )
 
         return found
 
-    schema = "doc_id long, n_words long, passages array<struct<start: long, end: long, item_id: string>>"
-    texts = id_text(docs, id_col, text_col)
+    schema = "doc_id long, row long, n_words long, passages array<struct<start: long, end: long, item_id: string>>"
+    texts = id_text(docs, id_col, text_col).withColumn("row", F.xxhash64("text"))
     parts = [
         texts.mapInArrow(search(context.broadcast(PassageIndex(items, window_words, gram_words))), schema)
         for items in _index_blocks(benchmark, item_col, item_text_col, block_bytes)
     ]
     if len(parts) == 1:
-        return parts[0]
+        return parts[0].drop("row")
     merged = parts[0]
     for part in parts[1:]:
         merged = merged.unionByName(part)
-    return merged.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("passages")).alias("passages")
-    )
+    # Every row comes once from each block; equal rows are merged and then repeated.
+    passages = F.array_distinct(F.flatten(F.collect_list("passages"))).alias("passages")
+    copies = (F.count(F.lit(1)) / len(parts)).cast("int").alias("copies")
+    merged = merged.groupBy("doc_id", "row").agg(F.max("n_words").alias("n_words"), passages, copies)
+    return merged.select("doc_id", "n_words", "passages", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop("col")
 
 
 def contamination(passages: DataFrame) -> DataFrame:
