@@ -35,7 +35,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     be reached.  An empty input gives an empty result.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    links = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).where("a <> b").distinct()
+    links = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).where("a <> b").distinct().checkpoint()
     seen = None
     while True:
         links = _small_star(_large_star(links)).checkpoint()
