@@ -113,3 +113,48 @@ def test_token_files_hold_the_tokenizers_ids_in_order(spark):
     assert len(got) == len(ODD_TEXTS)
     plan = table.where("doc_id = 890").select("n_tokens")._jdf.queryExecution().toString()
     assert "PushedFilters: [IsNotNull(doc_id), EqualTo(doc_id,890)" in plan and "tokens:array" not in plan.split("Physical Plan")[-1]
+
+
+def test_small_sources_reach_their_targets(spark):
+    rows = [(i, "a b c d e f g h i j", "small") for i in range(10)] + [(i, "word " * 300, "large") for i in range(10, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    report, _ = mix_sources(docs, F.lit(1), 1.02)
+    got = {r["source"]: r for r in report.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()}
+    assert got["small"]["target"] == 200 == got["small"]["taken"]
+    assert abs(got["large"]["taken"] - got["large"]["target"]) <= 128
+
+
+def test_pipeline_stages_drop_rows_and_keep_other_columns(spark, tmp_path):
+    # Made-up texts of two invented languages, with repeated and null ids.
+    parts = {"xx": ["ka", "to", "ri", "mo", "su"], "yy": ["schl", "ung", "ber", "ein", "ö"]}
+    pick = np.random.default_rng(3)
+    word = lambda lang: "".join(pick.choice(parts[lang], 3))
+    texts = [(i, " ".join(word(lang) for _ in range(60)), lang) for i in range(120) for lang in [("xx", "yy")[i % 2]]]
+    item = texts[7][1].split()[5:30]
+    rows = [(i, t, lang, "web", {"k": i}, i) for i, t, lang in texts]
+    rows += [
+        (5, "1234 --", None, "web", None, 0),  # goes, but not the other row with id 5
+        (3, texts[4][1] + " ", "xx", "web", None, 1),  # a copy of 4 under a known id
+        (None, "", None, None, None, 2),
+        (None, " ".join(word("xx") for _ in range(60)), "xx", None, None, 3),
+        rows[9],
+    ]
+    schema = "doc_id long, text string, lang string, source string, _copy map<string, int>, row int"
+    docs = spark.createDataFrame(rows, schema)
+    spark.createDataFrame([(1, " ".join(item))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = lambda df: sorted(((r["doc_id"], r["text"]) for r in df.collect()), key=str)
+
+    known = corpus_pipeline.known_languages(spark, docs, str(tmp_path))
+    assert known.schema == docs.schema
+    assert found(known) == sorted([(r[0], r[1]) for r in rows if r[1] not in ("1234 --", "")], key=str)
+    single = corpus_pipeline.one_of_each(spark, known, str(tmp_path))
+    kept = [(i, t) for i, t, _ in texts if i != 4] + [(3, texts[4][1] + " "), (None, rows[-2][1])]
+    assert found(single) == sorted(kept, key=str)
+    clean = corpus_pipeline.without_benchmarks(spark, single, str(tmp_path))
+    assert found(clean) == sorted([r for r in kept if r[0] != 7], key=str)
+    mixed = corpus_pipeline.mixed_sources(spark, clean, str(tmp_path))
+    assert mixed.columns == docs.columns and mixed.count() > 0
+    tokens = corpus_pipeline.token_files(spark, mixed, str(tmp_path))
+    assert tokens.count() == mixed.count()
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0

@@ -77,29 +77,48 @@ def segment_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - lengths]
 
 
+def _hashable(column: str, kind: str) -> Column:
+    """The column, with maps, which have no hash, as text."""
+    return F.col(column).cast("string") if "map<" in kind else F.col(column)
+
+
 def number_copies(docs: DataFrame, id_col: str, *same: str) -> DataFrame:
-    """Add ``_copy``, which counts the rows of an id, and of equal values of ``same``, from 0.
+    """Each row as the struct ``doc``, with ``copy``, which counts the rows of an id, and of equal values of ``same``, from 0.
 
     The order depends on the values of the rows only, so equal tables are numbered
     alike.  Only rows whose id is repeated are moved.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    repeated = docs.groupBy(F.col(id_col).alias("_repeated")).count().where("count > 1").select("_repeated").checkpoint()
+    row = F.struct("*").alias("doc")
+    repeated = docs.groupBy(F.col(id_col).alias("id")).count().where("count > 1").select("id").checkpoint()
     if repeated.isEmpty():
-        return docs.withColumn("_copy", F.lit(0))
-    here = F.col(id_col).eqNullSafe(F.col("_repeated"))
-    order = Window.partitionBy(id_col, *same).orderBy(F.xxhash64(*docs.columns))
-    several = docs.join(repeated, here, "left_semi").withColumn("_copy", F.row_number().over(order) - 1)
-    return docs.join(repeated, here, "left_anti").withColumn("_copy", F.lit(0)).unionByName(several)
+        return docs.select(row, F.lit(0).alias("copy"))
+    order = F.xxhash64(*[_hashable(name, kind) for name, kind in docs.dtypes])
+    rows = docs.select(row, order.alias("order"))
+    here = F.col("doc")[id_col].eqNullSafe(F.col("id"))
+    copies = Window.partitionBy(*[F.col("doc")[c] for c in (id_col, *same)]).orderBy("order")
+    several = rows.join(repeated, here, "left_semi").select("doc", (F.row_number().over(copies) - 1).alias("copy"))
+    return rows.join(repeated, here, "left_anti").select("doc", F.lit(0).alias("copy")).unionByName(several)
+
+
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A number for each row that only rows with the same id and text share, also where ids repeat or are null."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
+def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``row``, the :func:`row_key`, ``id`` and ``text`` of all documents."""
+    return docs.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
 
-def drop_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id", broadcast_rows: int = 1_000_000) -> DataFrame:
-    """The rows of ``docs`` whose id is not in the one column of ``ids``.
+def drop_rows(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col: str = "text", broadcast_rows: int = 1_000_000) -> DataFrame:
+    """The rows of ``docs`` whose :func:`row_key` is not in the one column of ``keys``.
 
-    A list of at most ``broadcast_rows`` ids goes to every task, so that the
+    A list of at most ``broadcast_rows`` keys goes to every task, so that the
     texts stay where they are; a longer one is joined by a shuffle.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    ids = ids.toDF("_dropped").distinct().checkpoint()
-    small = ids.count() <= broadcast_rows
-    return docs.join(F.broadcast(ids) if small else ids, F.col(id_col) == F.col("_dropped"), "left_anti")
+    keys = keys.toDF("dropped").distinct().checkpoint()
+    small = keys.count() <= broadcast_rows
+    rows = docs.select(F.struct("*").alias("doc"), row_key(id_col, text_col).alias("row"))
+    return rows.join(F.broadcast(keys) if small else keys, F.col("row") == F.col("dropped"), "left_anti").select("doc.*")

@@ -20,9 +20,9 @@ from tillroll.session import ensure_checkpoint_dir
 _SPACE = "[ \\t-\\r]+"
 
 
-def word_count(text: str) -> Column:
+def word_count(text: Column) -> Column:
     """Number of words between ASCII white space; null has none."""
-    trimmed = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), f"^{_SPACE}|{_SPACE}$", "")
+    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), f"^{_SPACE}|{_SPACE}$", "")
     return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, _SPACE))).cast("long")
 
 
@@ -57,7 +57,7 @@ def _shuffled(index: str, size: str, key: str, rounds: int = 24) -> str:
     )
 
 
-def draw_blocks(targets: DataFrame, block_words: int, shards: int, seed: int = 42) -> DataFrame:
+def draw_blocks(targets: DataFrame, block_words: int | Column, shards: int, seed: int = 42) -> DataFrame:
     """Slots of the output: ``shard``, ``source``, ``pass`` (from 0) and ``block``, the number of a block of the source.
 
     ``targets`` has ``source``, ``source_size`` and ``target``.  Sources without
@@ -115,27 +115,31 @@ def mix_sources(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sized = number_copies(docs, id_col).select(
-        F.col(id_col).cast("long").alias("doc_id"),
-        F.col("_copy").alias("copy"),
-        F.col(source_col).alias("source"),
-        word_count(text_col).alias("size"),
+        F.col("doc")[id_col].cast("long").alias("doc_id"),
+        "copy",
+        F.col("doc")[source_col].alias("source"),
+        word_count(F.col("doc")[text_col]).alias("size"),
     ).checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     ranked = sources.withColumn("source_rank", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1)
-    targets = source_targets(ranked, weight, share, most_passes).checkpoint()
+    # A small source has shorter blocks, or its target would be missed by most of a block.
+    blocks = F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(F.col("source_size") / 64))).alias("block_words")
+    targets = source_targets(ranked, weight, share, most_passes).select("*", blocks).checkpoint()
 
-    drawn = draw_blocks(targets, block_words, shards, seed)
+    drawn = draw_blocks(targets, F.col("block_words"), shards, seed)
     laid = running_offsets(sized, ["source"], [F.col("doc_id"), F.col("copy")], F.xxhash64("doc_id"), {"before": "size"})
+    lengths = F.broadcast(targets.select(F.col("source").alias("of_source"), "block_words"))
     pieces = (
         laid.where("size > 0")
+        .join(lengths, F.col("source").eqNullSafe(F.col("of_source")))
         .select(
             "*",
             F.explode(
-                F.expr(f"sequence(floor(before / {block_words}), floor((before + size - 1) / {block_words}))")
+                F.expr("sequence(floor(before / block_words), floor((before + size - 1) / block_words))")
             ).alias("block"),
         )
-        .withColumn("start", F.greatest(F.lit(0), F.col("block") * block_words - F.col("before")))
-        .withColumn("length", F.least("size", (F.col("block") + 1) * block_words - F.col("before")) - F.col("start"))
+        .withColumn("start", F.greatest(F.lit(0), F.col("block") * F.col("block_words") - F.col("before")))
+        .withColumn("length", F.least("size", (F.col("block") + 1) * F.col("block_words") - F.col("before")) - F.col("start"))
         .select(F.col("source").alias("piece_source"), F.col("block").alias("piece_block"), "doc_id", "copy", "start", "length")
     )
     here = F.col("source").eqNullSafe(F.col("piece_source")) & (F.col("block") == F.col("piece_block"))
@@ -160,15 +164,16 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id",
     with the white space after them.  A column ``n_chars`` is counted anew; all
     others are kept.
     """
-    taken = pieces.groupBy(F.col("doc_id").alias("_id"), F.col("copy").alias("_of"), "pass").agg(
-        F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_spans"), F.sum("length").alias("_taken")
+    taken = pieces.groupBy("doc_id", F.col("copy").alias("of"), "pass").agg(
+        F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"), F.sum("length").alias("taken")
     )
-    words = F.regexp_extract_all(F.col(text_col), F.lit("[^ \\t-\\r]+[ \\t-\\r]*"), F.lit(0))
-    here = (F.col(id_col) == F.col("_id")) & (F.col("_copy") == F.col("_of"))
-    joined = number_copies(docs, id_col).join(taken.drop("pass"), here).withColumn("_words", words)
-    cut = F.expr("array_join(flatten(transform(_spans, s -> slice(_words, cast(s.start as int) + 1, cast(s.length as int)))), '')")
-    text = F.when(F.col("_taken") == F.size("_words"), F.col(text_col)).otherwise(cut)
-    replaced = joined.withColumn(text_col, text)
-    if "n_chars" in docs.columns:
-        replaced = replaced.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
-    return replaced.select(*docs.columns)
+    whole = F.col("doc")[text_col]
+    here = (F.col("doc")[id_col].eqNullSafe(F.col("doc_id"))) & (F.col("copy") == F.col("of"))
+    joined = number_copies(docs, id_col).join(taken.drop("pass"), here)
+    joined = joined.withColumn("words", F.regexp_extract_all(whole, F.lit("[^ \\t-\\r]+[ \\t-\\r]*"), F.lit(0)))
+    cut = F.expr("array_join(flatten(transform(spans, s -> slice(words, cast(s.start as int) + 1, cast(s.length as int)))), '')")
+    text = F.when(F.col("taken") == F.size("words"), whole).otherwise(cut)
+    columns = {name: F.col("doc")[name] for name in docs.columns} | {text_col: F.col("new_text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("new_text").cast(docs.schema["n_chars"].dataType)
+    return joined.withColumn("new_text", text).select(*[column.alias(name) for name, column in columns.items()])

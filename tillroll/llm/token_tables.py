@@ -12,7 +12,7 @@ import os
 import string
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import SLICE_BYTES, batch_bytes, id_text, slices
 
-#: Pieces whose ids a worker remembers before it starts anew.
-_REMEMBERED = 800_000
+#: Pieces whose ids a task remembers at most, and those its worker process keeps for the next task.
+_REMEMBERED, _KEPT = 500_000, 60_000
 
 #: Pieces that are encoded in one call.
 _ENCODED_AT_ONCE = 4_000
@@ -56,14 +56,17 @@ class PieceEncoder:
         # Special tokens are told apart by case.
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._marks = [token.content.lower().encode() for token in added]
-        self._end_id = end_id
-        self._forget()
-
-    def _forget(self) -> None:
         # The empty piece stands for the end of a text.
         self._numbers: dict[bytes, int] = {b"": 0}
         self._starts = np.array([0, 1], np.int64)
-        self._ids = np.array([self._end_id], np.int32)
+        self._ids = np.array([end_id], np.int32)
+
+    def forget(self, kept: int = _KEPT) -> None:
+        """Forget all pieces but the first ``kept``, which are mostly the frequent ones."""
+        if len(self._numbers) > kept:
+            self._numbers = dict(islice(self._numbers.items(), kept))
+            self._starts = self._starts[: kept + 1].copy()
+            self._ids = self._ids[: self._starts[-1]].copy()
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces of all texts in one array, and how many each text has.
@@ -106,7 +109,7 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, each text closed by the end id, and the number of ids of each text."""
         if len(self._numbers) > _REMEMBERED:
-            self._forget()
+            self.forget()
         pieces, counts = self._cut(texts)
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
@@ -170,6 +173,7 @@ def write_token_table(
             )
             before += int(ends[-1])
         # The worker process lives on; other tasks may need the memory.
+        encoder.forget()
         pa.default_memory_pool().release_unused()
 
     ordered = id_text(docs, id_col, text_col).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
