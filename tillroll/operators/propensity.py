@@ -11,7 +11,7 @@ holding a large share of all lines stays a small group.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
@@ -389,3 +389,55 @@ def stand_in_score(recency: str = "recency"):
 def persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Mean probability and observed rate of label 1 per target and band of probability.
+
+    ``scored`` has ``target``, ``label`` and ``probability``.  Bands without rows are left out.
+    """
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)).cast("int")
+    rows = scored.groupBy("target", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("panel_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("label").cast("double")).alias("observed_rate"),
+    )
+    return rows.withColumn("gap", F.col("mean_probability") - F.col("observed_rate"))
+
+
+def audience_sizes(
+    scored: DataFrame, resolved: DataFrame, thresholds: Sequence[float], targets: Sequence[str] = tuple(TARGETS)
+) -> DataFrame:
+    """Customers at or above each probability, for every requested audience and target.
+
+    ``scored`` has ``target``, ``rule_segment`` and ``probability``; ``resolved``
+    has ``requested_segment`` and ``resolved_segment``, both null for a request
+    of all customers.  Requests that match no segment keep their rows, with
+    counts of 0.  All thresholds are answered by one pass over the customers.
+    """
+    flagged = [F.count_if(F.col("probability") >= t) for t in thresholds]
+    sizes = scored.cube("target", "rule_segment").agg(
+        F.grouping("rule_segment").alias("whole"),
+        F.grouping("target").alias("mixed"),
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("probability").alias("mean_probability"),
+        F.array(*flagged).alias("flagged"),
+    ).where("mixed = 0 and (whole = 1 or rule_segment is not null)").drop("mixed")
+    requests = resolved.withColumn("for_target", F.explode(F.array(*[F.lit(t) for t in targets])))
+    whole = F.col("requested_segment").isNull()
+    here = (F.col("target") == F.col("for_target")) & (
+        (whole & (F.col("whole") == 1)) | (~whole & (F.col("whole") == 0) & (F.col("rule_segment") == F.col("resolved_segment")))
+    )
+    # A handful of rows per target on one side.
+    answered = requests.join(F.broadcast(sizes), here, "left")
+    levels = F.array(*[F.lit(float(t)) for t in thresholds])
+    return answered.select("*", F.posexplode(levels).alias("i", "threshold")).select(
+        F.col("for_target").alias("target"),
+        "requested_segment",
+        "threshold",
+        "resolved_segment",
+        F.coalesce("customers", F.lit(0)).alias("customers"),
+        "mean_probability",
+        F.coalesce(F.get("flagged", F.col("i")), F.lit(0)).alias("flagged_customers"),
+        (F.get("flagged", F.col("i")) / F.col("customers")).alias("flagged_share"),
+    )

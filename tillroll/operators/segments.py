@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.stats import attach, exact_quantiles, null_safe_join
@@ -38,12 +38,10 @@ def approx_rfm_thresholds(features: DataFrame, accuracy: int = 1000) -> DataFram
     )
 
 
-def rule_segments(features: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:
-    """Label each customer by the first matching recency/frequency/spend rule."""
-    th = thresholds if thresholds is not None else rfm_thresholds(features)
-    f = attach(features, th)
+def rule_label() -> Column:
+    """The first matching recency/frequency/spend rule, for rows with their thresholds."""
     r, fr, m = F.col("recency"), F.col("frequency"), F.col("monetary")
-    label = (
+    return (
         F.when((fr == 1) & (r <= F.col("recent")), F.lit("New Customers"))
         .when(
             (r <= F.col("recent")) & (fr >= F.col("frequent")) & (m >= F.col("high_value")),
@@ -53,13 +51,17 @@ def rule_segments(features: DataFrame, thresholds: DataFrame | None = None) -> D
         .when(r >= F.col("stale"), F.lit("Hibernating"))
         .otherwise(F.lit("Potential Loyalists"))
     )
-    return f.select("customer_id", label.alias("rule_segment"), "recency", "frequency", "monetary")
+
+
+def rule_segments(features: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:
+    """Label each customer by the first matching rule."""
+    labelled = attach(features, thresholds if thresholds is not None else rfm_thresholds(features))
+    return labelled.select("customer_id", rule_label().alias("rule_segment"), "recency", "frequency", "monetary")
 
 
 def segmented_customers(features: DataFrame) -> DataFrame:
     """Customer features with the rule segment added."""
-    labels = rule_segments(features).select("customer_id", "rule_segment")
-    return features.join(labels, "customer_id")
+    return attach(features, rfm_thresholds(features)).select(*features.columns, rule_label().alias("rule_segment"))
 
 
 def winsorize_features(features: DataFrame, upper_q: float = 0.99) -> DataFrame:

@@ -171,6 +171,13 @@ def campaign_recommendation(targets: DataFrame, strategy: DataFrame, facts: Data
     )
 
 
+def usable_offers(offers: DataFrame) -> DataFrame:
+    """Offers whose rates all lie in [0, 1], with the discount (none if null) as ``_discount``."""
+    discount = F.coalesce(F.col("discount_rate"), F.lit(0.0))
+    rates = F.col("baseline_conversion").between(0, 1) & F.col("expected_conversion").between(0, 1) & discount.between(0, 1)
+    return offers.where(rates).withColumn("_discount", discount)
+
+
 def audience_revenue_projection(customers: DataFrame, offers: DataFrame, segment_col: str = "rule_segment") -> DataFrame:
     """Baseline, net and incremental revenue and expected orders of every usable
     offer for every segment audience.
@@ -195,12 +202,7 @@ def audience_revenue_projection(customers: DataFrame, offers: DataFrame, segment
             for r in rows
         ]
     )
-    discount = F.coalesce(F.col("discount_rate"), F.lit(0.0))
-    usable = offers.where(
-        F.col("baseline_conversion").between(0, 1)
-        & F.col("expected_conversion").between(0, 1)
-        & discount.between(0, 1)
-    ).withColumn("_discount", discount)
+    usable = usable_offers(offers)
     if not rows:
         return usable.limit(0).select(
             F.lit(None).cast("string").alias("segment"), "offer_id", F.lit(None).cast("bigint").alias("customers"),

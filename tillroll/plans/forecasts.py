@@ -13,14 +13,18 @@ from tillroll.functions.stats import null_safe_join
 from tillroll.operators import forecast as R
 from tillroll.operators import segments
 from tillroll.plans.customers import clean_lines, customer_table
+from tillroll.session import work_path
 
 log = logging.getLogger(__name__)
 KEY = "country"
 #: The key of the one series that holds all revenue.
 WHOLE = "series"
+#: The columns of a forecast, one row per step.
+FORECAST = ["step", "week_ending", "forecast", "lower", "upper", "method", "mae", "relative_mae", "reliability", "beats_naive"]
 
 
-def _weekly(spark: SparkSession, data_dir: str, key: str = KEY) -> DataFrame:
+def _weekly_and_flag(spark: SparkSession, data_dir: str, key: str) -> tuple[DataFrame, bool]:
+    """Weekly revenue per series, and whether an incomplete last week was left out."""
     lines = R.model_filtered(clean_lines(spark, data_dir))
     if key == "rule_segment":
         labels = segments.rule_segments(customer_table(spark, data_dir)).select("customer_id", "rule_segment")
@@ -30,14 +34,25 @@ def _weekly(spark: SparkSession, data_dir: str, key: str = KEY) -> DataFrame:
     if key == WHOLE:
         lines = lines.withColumn(WHOLE, F.lit("all"))
     weekly, dropped = R.weekly_revenue(lines, key)
-    if dropped:
-        log.info("incomplete last week dropped from weekly revenue by %s", key)
-    return weekly.persist(StorageLevel.MEMORY_AND_DISK)
+    return weekly.persist(StorageLevel.MEMORY_AND_DISK), dropped
+
+
+def _weekly(spark: SparkSession, data_dir: str, key: str = KEY) -> DataFrame:
+    return _weekly_and_flag(spark, data_dir, key)[0]
 
 
-def weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free weekly revenue per country."""
-    return _weekly(spark, data_dir)
+def weekly_revenue(spark: SparkSession, data_dir: str, status_path: str | None = None) -> DataFrame:
+    """Gap-free weekly revenue per country.
+
+    Whether the last week was incomplete and left out is stored as a one-row
+    table at ``status_path``, by default a new folder below the shared one.
+    """
+    weekly, dropped = _weekly_and_flag(spark, data_dir, KEY)
+    status_path = status_path or work_path(spark, "weekly-revenue-status")
+    spark.range(1).select(F.lit(dropped).alias("incomplete_week_dropped")).write.parquet(status_path)
+    if dropped:
+        log.warning("incomplete last week left out of weekly revenue; see %s", status_path)
+    return weekly
 
 
 def segment_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +102,10 @@ def forecast_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ridge(spark: SparkSession, data_dir: str, key: str = KEY):
-    weekly = _weekly(spark, data_dir, key)
+    return _fitted(_weekly(spark, data_dir, key), key)
+
+
+def _fitted(weekly: DataFrame, key: str):
     runs = R.ridge_runs(weekly, key).persist(StorageLevel.MEMORY_AND_DISK)
     return weekly, runs
 
@@ -117,10 +135,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.select_method(_all_predictions(weekly, runs), KEY)
 
 
-def _selected_forecast(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+def _selected_forecast(weekly: DataFrame, key: str) -> DataFrame:
     """The forecast of each series by its best method in the backtest, with the accuracy it showed there."""
-    weekly, runs = _ridge(spark, data_dir, key)
-    preds = _all_predictions(weekly, runs, key)
+    weekly, runs = _fitted(weekly, key)
+    # A few rows per series, read by the choice of method, the bands and the accuracy.
+    preds = _all_predictions(weekly, runs, key).persist(StorageLevel.MEMORY_AND_DISK)
     chosen = R.select_method(preds, key).where("selected").select(key, "method")
     bands = R.band(preds, key)
     baseline = R.baseline_forecast(weekly, bands, key, preds)
@@ -140,9 +159,18 @@ def _selected_forecast(spark: SparkSession, data_dir: str, key: str) -> DataFram
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """12-week forecast per country with the backtest-selected method, a band
     from that method's holdout errors, and its reliability."""
-    return _selected_forecast(spark, data_dir, KEY)
+    return _selected_forecast(_weekly(spark, data_dir), KEY)
+
+
+def segment_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same forecast for the revenue of each rule segment."""
+    return _selected_forecast(_weekly(spark, data_dir, "rule_segment"), "rule_segment").select("rule_segment", *FORECAST)
 
 
 def total_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same forecast for the revenue of all countries together."""
-    return _selected_forecast(spark, data_dir, WHOLE).drop(WHOLE)
+    """The same forecast for the revenue of all countries together; fails if the history is too short for one."""
+    weekly, dropped = _weekly_and_flag(spark, data_dir, WHOLE)
+    rows = R.forecast_features(weekly, WHOLE).count()
+    if rows < R.MIN_FEATURE_ROWS:
+        raise ValueError(f"a forecast needs {R.MIN_FEATURE_ROWS} weeks with 13 weeks before them; there are {rows}")
+    return _selected_forecast(weekly, WHOLE).select(*FORECAST, F.lit(dropped).alias("incomplete_week_dropped"))

@@ -17,6 +17,7 @@ from tillroll.operators import propensity as P
 from tillroll.operators import segments
 from tillroll.plans.customers import customer_table, model_lines
 from tillroll.session import work_path
+from tillroll.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -168,14 +169,34 @@ def propensity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.propensity_by_segment(customers.withColumn("probability", P.stand_in_score()))
 
 
+def _held_out_scores(run: PanelRun, coefs: DataFrame, stats: dict) -> DataFrame:
+    """The held-out panel rows with the probability of the model that never saw them."""
+    z = P.standardize(run.split_panel, stats["train"]).where(F.col("split") == "valid")
+    return P.score(z, coefs.where(F.col("fit") == "train").drop("fit"))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed churn and repeat rates on held-out snapshots, in ten bands of probability."""
+    run = PanelRun(spark, data_dir)
+    return P.calibration(_held_out_scores(run, *fitted_coefficients(run, fits=["train"])))
+
+
+def propensity_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes of the audiences that briefs ask for, at churn and repeat probabilities of 0.1 to 0.9."""
+    scored = score_customers(spark, data_dir)
+    asked = read_table(spark, data_dir, "campaign_briefs").select("segment").where("segment is not null").distinct()
+    found = segments.segment_members(asked.withColumn("asked", F.col("segment")), scored, key="asked", label_columns=["rule_segment"])
+    requests = found.select(F.col("asked").alias("requested_segment"), F.col("label").alias("resolved_segment"))
+    everyone = spark.range(1).select(F.lit(None).cast("string").alias("requested_segment"), F.lit(None).cast("string").alias("resolved_segment"))
+    return P.audience_sizes(scored, requests.unionByName(everyone), [i / 10 for i in range(1, 10)])
+
+
 def _prediction(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     run = PanelRun(spark, data_dir, {target: P.TARGETS[target]})
     model_dir = work_path(spark, f"{target}-model")
     # Holdout quality of the model fitted on training snapshots.
     coefs, stats = fitted_coefficients(run, model_dir)
-    panel = run.split_panel
-    z_valid = P.standardize(panel, stats["train"]).where(F.col("split") == "valid")
-    valid = P.score(z_valid, coefs.where(F.col("fit") == "train").drop("fit"))
+    valid = _held_out_scores(run, coefs, stats)
     metrics = P.ranking_metrics(valid, p="probability").join(
         P.validation_summary(valid, run.split_table, p="probability"), "target"
     )
