@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +15,10 @@ def merch(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.merchandise_lines(clean_lines(spark, data_dir))
 
 
-def _lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.segment_product_lift(merch(spark, data_dir), segmented_table(spark, data_dir))
+def _lift(spark: SparkSession, data_dir: str, customers: DataFrame | None = None) -> DataFrame:
+    """The lift table, kept for reuse: one row per segment and product, read by both rankings."""
+    customers = segmented_table(spark, data_dir) if customers is None else customers
+    return products.segment_product_lift(merch(spark, data_dir), customers).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def merchandise_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +88,9 @@ def segment_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     return targeting.segment_strategy(segmented_table(spark, data_dir))
 
 
-def facts_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers = segmented_table(spark, data_dir)
-    lift = products.segment_product_lift(merch(spark, data_dir), customers)
+def facts_table(spark: SparkSession, data_dir: str, customers: DataFrame | None = None) -> DataFrame:
+    customers = segmented_table(spark, data_dir) if customers is None else customers
+    lift = _lift(spark, data_dir, customers)
     return targeting.segment_facts(
         targeting.segment_strategy(customers),
         products.popular_products(lift),
@@ -106,7 +109,7 @@ def campaign_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = segments.segment_profiles(customers)
     targets = targeting.target_segments(targeting.minmax_normalize(profiles))
     strategy = targeting.segment_strategy(customers)
-    return targeting.campaign_recommendation(targets, strategy, facts_table(spark, data_dir))
+    return targeting.campaign_recommendation(targets, strategy, facts_table(spark, data_dir, customers))
 
 
 def audience_revenue_projection(spark: SparkSession, data_dir: str) -> DataFrame:
