@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import SLICE_BYTES, batch_bytes, id_text, slices
 
 #: Pieces whose ids a task remembers at most, and those its worker process keeps for the next task.
-_REMEMBERED, _KEPT = 500_000, 60_000
+_REMEMBERED, _KEPT = 500_000, 150_000
 
 #: Pieces that are encoded in one call.
 _ENCODED_AT_ONCE = 4_000
