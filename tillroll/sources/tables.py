@@ -11,13 +11,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet.
 
+    With ``schema``, a table whose files hold no rows can be read too.
+
     Any other failure to read is raised, so that it can't pass for an empty table.
     """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
