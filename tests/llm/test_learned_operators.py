@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import id_remainder
-from tillroll.llm.deleted_interpolation import learn_weights, score_texts
+from tillroll.llm.deleted_interpolation import event_estimates, held_out_events, learn_weights, score_texts
 from tillroll.llm.importance import fit_importance, resample
 from tillroll.llm.language import fit_languages, identify_languages
 from tillroll.llm.neighbours import nearest_neighbours
@@ -178,3 +178,49 @@ def test_scores_count_all_training_words(spark):
     held = [r for r in rows if not r["training"] and r["n_known"] > 5]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def _mixture(texts, training):
+    """The model by plain loops, with exact held-out estimates: the score of each text."""
+    words = {i: [*text.lower().split(), ""] for i, text in texts.items()}
+    # The start of a text is a context of its own.
+    pairs = {i: list(zip([None, *own[:-1]], own)) for i, own in words.items()}
+    word_n = Counter(w for i in training for w in words[i])
+    pair_n = Counter(p for i in training for p in pairs[i])
+    n, v = sum(word_n.values()), len(word_n)
+
+    def estimates(pair, own_words=Counter(), own_pairs=Counter(), out=0):
+        before, word = pair
+        context = len(training) - out if before is None else word_n[before] - own_words[before]
+        shares = [1 / (v + 1), (word_n[word] - own_words[word]) / n, (pair_n[pair] - own_pairs[pair]) / max(context, 1)]
+        return (int(math.log2(context)) + 1 if context else 0), shares
+
+    held = [estimates(p, Counter(words[i]), Counter(pairs[i]), 1) for i in training for p in pairs[i]]
+    weights = learn_weights(np.array([b for b, _ in held]), np.array([e for _, e in held]), np.ones(len(held)))
+    scores = {}
+    for i, own in pairs.items():
+        total = 0.0
+        for pair in own:
+            bucket, shares = estimates(pair)
+            mix = weights[bucket] if bucket else [*weights[0][:2] / weights[0][:2].sum(), 0]
+            total += math.log10(float(np.dot(mix, shares)))
+        scores[i] = total
+    return scores
+
+
+def test_scores_equal_a_plain_mixture_over_all_training_texts(spark):
+    docs = _corpus(spark, 200, seed=8)
+    repeated = docs.where("doc_id < 30").withColumn("doc_id", F.col("doc_id") + 500)
+    docs = docs.unionByName(repeated)
+    rows = score_texts(docs, F.col("doc_id") % 4 > 0, block_bytes=9000).collect()
+    expected = _mixture({r["doc_id"]: r["text"] for r in docs.collect()}, {r["doc_id"] for r in rows if r["training"]})
+    # Held-out counts are grouped in steps of a quarter of a doubling.
+    assert len(rows) == 230 and all(math.isclose(r["score"], expected[r["doc_id"]], rel_tol=0.01) for r in rows)
+
+
+def test_held_out_events_keep_counts_within_a_step():
+    words, pairs = np.array([8, 0, 100]), np.array([2, 0, 8])
+    buckets, shares = event_estimates(held_out_events(words, pairs, np.array([3]), 16)[0], 1000, 9)
+    # Contexts: 16 texts, the word seen 8 times, and the unseen word.
+    assert sorted(buckets) == [0, 4, 5]
+    assert np.allclose(shares[buckets == 5], [[0.1, 0.008, 0.125]]) and np.allclose(shares[buckets == 4], [[0.1, 0, 0]])

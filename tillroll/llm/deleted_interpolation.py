@@ -4,7 +4,7 @@ The probability of a word after another is a mixture of three estimates: its
 relative frequency after that word, its relative frequency anywhere, and an even
 share for every word.  The mixture weights depend on how often the preceding
 word was seen, and are learned by expectation-maximisation on held-out counts:
-each text of a held-out sample is taken out of the counts that predict it.
+each training text in turn is taken out of the counts that predict it.
 
 Counting is exact over the whole corpus.  Texts are dealt to blocks; each block
 sends its distinct words and word pairs, as steps between sorted hashes, to the part of the
@@ -28,6 +28,8 @@ from tillroll.session import work_path
 _START, _END = (np.uint64(xxhash.xxh64_intdigest(mark)) for mark in (b" ", b""))
 #: Steps per doubling in which held-out counts are grouped before the weights are learned.
 _STEPS = 4
+#: More than the steps of any 64-bit count, so that three small numbers fit in one.
+_MOST_STEPS = 64 * _STEPS
 #: Words whose probabilities are computed at once.
 _WORDS = 500_000
 
@@ -94,37 +96,67 @@ def _add_up(sent: pa.Table) -> pa.Table:
     return sent.select(["block", "word_order", "part"]).append_column("totals", pa.array(back, pa.binary()))
 
 
-def _look_up(texts: pa.Table, totals: pa.Table) -> pa.Table:
+def _without_own(totals: np.ndarray, codes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The total of each word without its occurrences in the same text."""
+    order = np.lexsort((codes, text))
+    codes, text = codes[order], text[order]
+    starts = np.flatnonzero(np.append(True, (codes[1:] != codes[:-1]) | (text[1:] != text[:-1])))
+    own = np.diff(np.append(starts, len(codes)))
+    rest = np.empty_like(totals)
+    rest[order] = totals[order] - np.repeat(own, own)
+    return rest
+
+
+def held_out_events(
+    words: np.ndarray, pairs: np.ndarray, lengths: np.ndarray, other_texts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct events among held-out counts, and how often each occurs.
+
+    An event names the bucket of the preceding word, and the steps of the word's
+    frequency and of its share after that word; :func:`event_estimates` reads it.
+    """
+    contexts = _contexts(words, lengths, other_texts)
+    word_step = np.where(words > 0, np.round(_STEPS * np.log2(np.maximum(words, 1))) + 1, 0)
+    share = np.maximum(contexts, 1) / np.maximum(pairs, 1)
+    pair_step = np.where(pairs > 0, np.maximum(np.round(_STEPS * np.log2(share)), 0) + 1, 0)
+    events = (_bucket(contexts) * _MOST_STEPS + word_step.astype(np.int64)) * _MOST_STEPS + pair_step.astype(np.int64)
+    return np.unique(events, return_counts=True)
+
+
+def event_estimates(events: np.ndarray, n: int, v: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each event, and the word's even share, frequency and share after the preceding word."""
+    word_step, pair_step = events // _MOST_STEPS % _MOST_STEPS, events % _MOST_STEPS
+    of_word = np.where(word_step > 0, 2.0 ** ((word_step - 1) / _STEPS) / max(n, 1), 0)
+    of_pair = np.where(pair_step > 0, 2.0 ** ((1 - pair_step) / _STEPS), 0)
+    return events // _MOST_STEPS**2, np.stack([np.full(len(events), 1 / (v + 1)), of_word, of_pair], axis=1)
+
+
+def _look_up(texts: pa.Table, totals: pa.Table, train_texts: int) -> pa.Table:
     """Totals for every word and pair of a block's texts, in reading order.
 
-    Held-out texts also get the totals without their own share.
+    The first row also holds the held-out events of all training texts in the block.
     """
     word, pair, lengths = _sequences(texts.column("text").to_pylist())
     totals = totals.sort_by([("word_order", "ascending"), ("part", "ascending")])
     of_order = totals.column("word_order").to_numpy()
     packed = totals.column("totals").to_pylist()
-    columns = {}
+    text = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    training = texts.column("training").to_numpy()
+    learned = training[text]
+    columns, others = {}, []
     for order, name, codes in ((1, "words", word), (2, "pairs", pair)):
         counts = np.concatenate([np.empty(0, np.int64), *(_unpack(p, np.int64) for p, o in zip(packed, of_order) if o == order)])
-        columns[name] = counts[np.unique(codes, return_inverse=True)[1]]
-    ends = np.cumsum(lengths)
-    held = texts.column("tuning").to_numpy()
-    for name, codes in (("words", word), ("pairs", pair)):
-        rest = []
-        for end, length, out in zip(ends, lengths, held):
-            if not out:
-                rest.append(None)
-                continue
-            own = np.unique(codes[end - length : end], return_inverse=True, return_counts=True)
-            rest.append(columns[name][end - length : end] - own[2][own[1]])
-        columns[f"other_{name}"] = pa.array(rest, pa.list_(pa.int64()))
-    offsets = pa.array(np.append(0, ends).astype(np.int32))
+        codes = np.unique(codes, return_inverse=True)[1].astype(np.int32)
+        columns[name] = counts[codes]
+        others.append(_without_own(columns[name][learned], codes[learned], text[learned]))
+    found = held_out_events(*others, lengths[training], train_texts - 1)
+    offsets = pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32))
     return pa.table(
         {
             "doc_id": texts.column("doc_id"),
             "training": texts.column("training"),
             **{n: pa.ListArray.from_arrays(offsets, pa.array(columns[n])) for n in ("words", "pairs")},
-            **{n: columns[n] for n in ("other_words", "other_pairs")},
+            **{n: pa.array([c, *[None] * (len(lengths) - 1)], pa.list_(pa.int64())) for n, c in zip(("events", "times"), found)},
         }
     )
 
@@ -168,15 +200,13 @@ def score_texts(
     training: Column,
     id_col: str = "doc_id",
     text_col: str = "text",
-    tuning_share: float = 0.1,
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Train on the texts for which ``training`` is true, and score all texts.
 
     Words are lower-cased (A-Z) runs of anything but ASCII white space; each text
     closes with an end, which counts as a word; null reads as empty.  Weights are
-    learned on ``tuning_share`` of the training texts, chosen by id, each left out of
-    its own counts.
+    learned on all training texts, each left out of its own counts.
 
     Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (words seen in
     training), ``train_tokens``, ``base_score`` (log10 probability by smoothed
@@ -185,15 +215,13 @@ def score_texts(
     spread over unknown words.
     """
     spark = docs.sparkSession
-    key = F.xxhash64(F.col(id_col).cast("long"))
     texts = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.col(text_col).cast("string").alias("text"),
         F.coalesce(training, F.lit(False)).alias("training"),
-        (F.coalesce(training, F.lit(False)) & (F.pmod(key, F.lit(1000)) < int(1000 * tuning_share))).alias("tuning"),
     )
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = int(size // block_bytes + 1)
+    size, train_texts = texts.agg(F.sum(F.octet_length("text")), F.count_if("training")).first()
+    blocks = int((size or 0) // block_bytes + 1)
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(blocks)))
 
     sent = texts.groupBy("block").applyInArrow(
@@ -203,18 +231,16 @@ def score_texts(
         _add_up, "block long, word_order int, part long, totals binary"
     )
     counted = texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        _look_up,
-        "doc_id long, training boolean, words array<long>, pairs array<long>,"
-        " other_words array<long>, other_pairs array<long>",
+        lambda t, counts: _look_up(t, counts, train_texts),
+        "doc_id long, training boolean, words array<long>, pairs array<long>, events array<long>, times array<long>",
     )
     path = work_path(spark, "ngram-counts")
     counted.write.option("compression", "zstd").parquet(path)
     counted = spark.read.parquet(path)
 
-    train_texts, n, v = (
+    n, v = (
         counted.where("training")
         .agg(
-            F.count(F.lit(1)),
             F.sum(F.size("words")),
             # Every distinct word adds up to 1 over its occurrences.
             F.sum(F.aggregate("words", F.lit(0.0), lambda s, c: s + 1 / c.cast("double"))),
@@ -223,35 +249,16 @@ def score_texts(
     )
     n, v = n or 0, round(v or 0)
 
-    def group_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "other_words", _WORDS):
-            words, lengths = _flat(batch.column("other_words"))
-            pairs, _ = _flat(batch.column("other_pairs"))
-            contexts = _contexts(words, lengths, train_texts - 1)
-            word_step = np.where(words > 0, np.round(_STEPS * np.log2(np.maximum(words, 1))), -1)
-            pair_step = np.where(pairs > 0, np.round(_STEPS * np.log2(np.maximum(contexts, 1) / np.maximum(pairs, 1))), -1)
-            events, times = np.unique(
-                np.stack([_bucket(contexts), word_step, np.maximum(pair_step, -1)], axis=1).astype(np.int64), axis=0, return_counts=True
-            )
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c) for c in events.T.copy()), pa.array(times)], ["bucket", "word_step", "pair_step", "times"]
-            )
-
     # At most 64 buckets with some hundred steps of either frequency, whatever the size of the corpus.
     events = (
-        counted.where("other_words is not null")
-        .select("other_words", "other_pairs")
-        .mapInArrow(group_events, "bucket long, word_step long, pair_step long, times long")
-        .groupBy("bucket", "word_step", "pair_step")
+        counted.where("events IS NOT NULL")
+        .select(F.inline(F.arrays_zip("events", "times")))
+        .groupBy("events")
         .agg(F.sum("times").alias("times"))
         .toPandas()
     )
-    of_word = np.where(events["word_step"] >= 0, 2.0 ** (events["word_step"] / _STEPS) / max(n, 1), 0)
-    of_pair = np.where(events["pair_step"] >= 0, 2.0 ** (-events["pair_step"] / _STEPS), 0)
-    even = np.full(len(events), 1 / (v + 1))
-    weights = learn_weights(
-        events["bucket"].to_numpy(np.int64), np.stack([even, of_word, of_pair], axis=1), events["times"].to_numpy(float)
-    )
+    buckets, estimates = event_estimates(events["events"].to_numpy(np.int64), n, v)
+    weights = learn_weights(buckets, estimates, events["times"].to_numpy(float))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "words", _WORDS):
