@@ -122,3 +122,22 @@ def test_persona_greedy_picks():
     assert names[0] == "Loyal High Value"
     assert names[2] == "Occasional Premium"
     assert names[1] == "Hibernating Low Value"
+
+
+def test_kmeans_finds_separate_groups_in_all_customers(spark):
+    rng = np.random.default_rng(9)
+    middles = np.array([[0, 0, 0, 0, 0], [8, 0, 0, 0, 0], [0, 9, 0, 0, 0], [0, 0, 7, 7, 0]], float)
+    x = np.vstack([rng.normal(m, 1.0, (150, 5)) for m in middles])
+    scaled = spark.createDataFrame([(str(i), *map(float, row)) for i, row in enumerate(x)], "customer_id string, " + ", ".join(f"{c} double" for c in clustering.MODEL_FEATURES))
+    # A sample much smaller than the table only gives the first centres.
+    centres = clustering.fit_kmeans(scaled, [(4, 1), (3, 1)], starts=5, sample_points=60)
+    assert centres[3, 1].shape == (3, 5)
+    means = np.array(sorted(x[i : i + 150].mean(0).tolist() for i in range(0, 600, 150)))
+    assert np.abs(centres[4, 1] - means).max() < 0.1
+    labels = [r["c"] for r in scaled.select(clustering.nearest_centre(centres[4, 1]).alias("c")).collect()]
+    assert labels == ((x[:, None] - centres[4, 1][None]) ** 2).sum(2).argmin(1).tolist()
+
+
+def test_clusters_of_equal_customers_are_skipped(spark):
+    scaled = spark.createDataFrame([(str(i), *[1.0] * 5) for i in range(9)], "customer_id string, " + ", ".join(f"{c} double" for c in clustering.MODEL_FEATURES))
+    assert clustering.kmeans_diagnostics(scaled, 3, 4, starts=2)[1] == {}
