@@ -77,6 +77,25 @@ def test_silhouette_blocks_match_all_pairs(spark):
     assert got == pytest.approx(brute_silhouette(x, labels), rel=1e-9)
 
 
+def test_points_are_sent_no_more_often_when_there_are_more():
+    assert clustering.block_count(100) == 1
+    assert clustering.block_count(140_000) == clustering.block_count(4_000_000) == 16
+    assert clustering.block_count(8_000_000) == 32
+
+
+def test_silhouettes_of_several_labellings_with_missing_and_useless_ones(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(0, 1.0, (60, 2))
+    labels = np.array([str(i % 4) for i in range(60)])
+    rows = [(i, labels[i], None if i % 4 == 3 else i % 4, "all", i, *map(float, x[i])) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, full string, part int, same string, single long, f1 double, f2 double")
+    found = clustering.silhouettes(df, "id", ["full", "part", "same", "single"], ["f1", "f2"], block_points=25).collect()
+    got = {r["labelling"]: (r["silhouette"], r["customers"], r["clusters"]) for r in found}
+    assert got["full"] == (pytest.approx(brute_silhouette(x, labels), rel=1e-9), 60, 4)
+    assert got["part"][0] is not None and got["part"][1:] == (60, 3)
+    assert got["same"] == (None, 60, 1) and got["single"] == (None, 60, 60)
+
+
 def test_sampled_silhouette_is_close_and_proportional(spark):
     rng = np.random.default_rng(5)
     x = np.vstack([rng.normal(c, 1.0, (700, 5)) for c in (0, 2, 4)])
