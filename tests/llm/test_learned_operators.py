@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import id_remainder
-from tillroll.llm.deleted_interpolation import event_estimates, held_out_events, learn_weights, score_texts
+from tillroll.llm.deleted_interpolation import event_estimates, held_out_events, learn_weights, score_texts, sorted_places
 from tillroll.llm.importance import fit_importance, resample
 from tillroll.llm.language import fit_languages, identify_languages
 from tillroll.llm.neighbours import nearest_neighbours
@@ -224,3 +224,11 @@ def test_held_out_events_keep_counts_within_a_step():
     # Contexts: 16 texts, the word seen 8 times, and the unseen word.
     assert sorted(buckets) == [0, 4, 5]
     assert np.allclose(shares[buckets == 5], [[0.1, 0.008, 0.125]]) and np.allclose(shares[buckets == 4], [[0.1, 0, 0]])
+
+
+def test_hashes_that_differ_only_in_their_last_bits_are_sorted_whole():
+    rng = np.random.default_rng(2)
+    far = rng.integers(0, 2**63, 500, dtype=np.uint64)[rng.integers(0, 500, 3000)]
+    near = far[0] + rng.integers(0, 3, 3000, dtype=np.uint64)
+    for codes in (far, near, far[:1], far[:0]):
+        assert (sorted_places(codes) == np.argsort(codes, kind="stable")).all()

@@ -50,6 +50,29 @@ def _sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return word, pair ^ (pair >> np.uint64(31)), lengths
 
 
+def sorted_places(codes: np.ndarray) -> np.ndarray:
+    """Places of hashes in ascending order; equal ones stay in reading order.
+
+    A place takes over the last bits of its hash, so that plain numbers are
+    sorted, which is several times as fast.  Should two hashes differ in
+    those bits alone, they are sorted whole.
+    """
+    bits = np.uint64(len(codes).bit_length())
+    marked = np.sort(codes >> bits << bits | np.arange(len(codes), dtype=np.uint64))
+    places = (marked & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    found = codes[places]
+    return np.argsort(codes, kind="stable") if (found[1:] < found[:-1]).any() else places
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a run of equal rows starts."""
+    changes = np.zeros(len(columns[0]), bool)
+    changes[:1] = True
+    for column in columns:
+        changes[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(changes)
+
+
 def _pack(values: np.ndarray) -> bytes:
     """64-bit values with their first bytes together, then their second bytes and so on, which compresses well."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
@@ -70,8 +93,9 @@ def _count_block(texts: pa.Table, parts: int) -> pa.Table:
     training = np.repeat(texts.column("training").to_numpy(), lengths)
     rows = []
     for order, codes in ((1, word), (2, pair)):
-        keys, inverse = np.unique(codes, return_inverse=True)
-        counts = np.bincount(inverse[training], minlength=len(keys)).astype(np.uint32)
+        places = sorted_places(codes)
+        starts = _starts(codes[places])
+        keys, counts = codes[places[starts]], np.add.reduceat(training[places], starts, dtype=np.uint32)
         cuts = _cuts(keys, parts)
         rows += [
             (part, order, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), counts[a:b].tobytes())
@@ -96,15 +120,18 @@ def _add_up(sent: pa.Table) -> pa.Table:
     return sent.select(["block", "word_order", "part"]).append_column("totals", pa.array(back, pa.binary()))
 
 
-def _without_own(totals: np.ndarray, codes: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """The total of each word without its occurrences in the same text."""
-    order = np.lexsort((codes, text))
-    codes, text = codes[order], text[order]
-    starts = np.flatnonzero(np.append(True, (codes[1:] != codes[:-1]) | (text[1:] != text[:-1])))
-    own = np.diff(np.append(starts, len(codes)))
-    rest = np.empty_like(totals)
-    rest[order] = totals[order] - np.repeat(own, own)
-    return rest
+def _totals_of_words(totals: np.ndarray, codes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The total of each word in reading order, with and without its occurrences in the same text.
+
+    ``totals`` has one number for each distinct hash, in ascending order.
+    """
+    places = sorted_places(codes)
+    ordered = codes[places]
+    repeated = np.repeat(totals, np.diff(np.append(_starts(ordered), len(codes))))
+    own = np.diff(np.append(_starts(ordered, text[places]), len(codes)))
+    every, others = np.empty_like(repeated), np.empty_like(repeated)
+    every[places], others[places] = repeated, repeated - np.repeat(own, own)
+    return every, others
 
 
 def held_out_events(
@@ -146,9 +173,8 @@ def _look_up(texts: pa.Table, totals: pa.Table, train_texts: int) -> pa.Table:
     columns, others = {}, []
     for order, name, codes in ((1, "words", word), (2, "pairs", pair)):
         counts = np.concatenate([np.empty(0, np.int64), *(_unpack(p, np.int64) for p, o in zip(packed, of_order) if o == order)])
-        codes = np.unique(codes, return_inverse=True)[1].astype(np.int32)
-        columns[name] = counts[codes]
-        others.append(_without_own(columns[name][learned], codes[learned], text[learned]))
+        columns[name], rest = _totals_of_words(counts, codes, text)
+        others.append(rest[learned])
     found = held_out_events(*others, lengths[training], train_texts - 1)
     offsets = pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32))
     return pa.table(
