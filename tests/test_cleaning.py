@@ -74,3 +74,10 @@ def test_reason_order_repeats_and_audit_law(spark):
                              "cancelled_rows_removed", "nonpositive_rows_removed"])
     assert q["raw_rows"] == q["duplicate_rows_removed"] + six + q["clean_rows"]
     assert q["duplicate_rows_removed"] == 1 and q["clean_rows"] == 2
+
+
+def test_lines_are_brought_together_before_they_are_counted(spark):
+    raw = spark.createDataFrame([("1",) * len(cleaning.RAW_COLUMNS)], ", ".join(f"{c} string" for c in cleaning.RAW_COLUMNS))
+    plan = cleaning.classify_lines(raw)._jdf.queryExecution().executedPlan().toString()
+    # The plan lists later steps first.
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("Aggregate")
