@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import id_remainder
 from tillroll.llm.deleted_interpolation import event_estimates, held_out_events, learn_weights, score_texts, sorted_places
 from tillroll.llm.importance import fit_importance, resample
-from tillroll.llm.language import fit_languages, identify_languages
+from tillroll.llm.language import _clusters, _held_out_cosines, _normalise, fit_languages, identify_languages
 from tillroll.llm.neighbours import nearest_neighbours
 from tillroll.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
@@ -232,3 +233,14 @@ def test_hashes_that_differ_only_in_their_last_bits_are_sorted_whole():
     near = far[0] + rng.integers(0, 3, 3000, dtype=np.uint64)
     for codes in (far, near, far[:1], far[:0]):
         assert (sorted_places(codes) == np.argsort(codes, kind="stable")).all()
+
+
+def test_language_centroids_are_found_without_copies_of_the_vectors():
+    vectors = np.random.default_rng(3).random((600, 4096), np.float32)
+    tracemalloc.start()
+    _normalise(vectors)
+    centres, cosines = _clusters(vectors, 4), _held_out_cosines(vectors, 4)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < vectors.nbytes / 4
+    assert np.allclose(np.linalg.norm(centres, axis=1), 1, atol=1e-5) and (cosines > 0.5).all()

@@ -72,12 +72,21 @@ class LanguageModel:
         return self.languages[best], score, score <= self.least[best, len(at).bit_length()]
 
 
+def _normalise(vectors: np.ndarray, rows: int = 64) -> None:
+    """Give every row unit length in place, a few rows at a time: a norm copies what it measures."""
+    for start in range(0, len(vectors), rows):
+        part = vectors[start : start + rows]
+        part /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-12)
+
+
 def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
-    """Unit centroids by spherical k-means from evenly spaced starts."""
+    """Unit centroids by spherical k-means from evenly spaced starts.  The vectors are never copied."""
     centres = vectors[np.unique(np.linspace(0, len(vectors) - 1, k).astype(int))]
     for _ in range(rounds):
         near = np.argmax(vectors @ centres.T, axis=1)
-        sums = np.stack([vectors[near == c].sum(axis=0) for c in range(len(centres))])
+        sums = np.zeros_like(centres)
+        for c, vector in zip(near, vectors):
+            sums[c] += vector
         size = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(size > 0, sums / np.maximum(size, 1e-12), centres)
     return centres
@@ -172,11 +181,13 @@ def fit_languages(
             dense = np.zeros((len(rows), _SIZE), np.float32)
             for i, (at, tf) in enumerate(zip(rows["at"], rows["tf"])):
                 dense[i, at] = tf * idf[at]
-            dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-12)
-            # Copies of a text would vouch for each other.
-            once = ~pd.Series([at.tobytes() + tf.tobytes() for at, tf in zip(rows["at"], rows["tf"])]).duplicated().to_numpy()
-            least = slack * _least_cosines(rows["n"].to_numpy()[once], _held_out_cosines(dense[once], centroids), quantile)
+            _normalise(dense)
             centres = _clusters(dense, centroids)
+            # Copies of a text would vouch for each other.
+            once = np.flatnonzero(~pd.Series([at.tobytes() + tf.tobytes() for at, tf in zip(rows["at"], rows["tf"])]).duplicated())
+            for place, row in enumerate(once):
+                dense[place] = dense[row]
+            least = slack * _least_cosines(rows["n"].to_numpy()[once], _held_out_cosines(dense[: len(once)], centroids), quantile)
             return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": list(centres), "least": [least] * len(centres)})
 
         found = (
