@@ -173,3 +173,13 @@ def test_stored_counters_return_only_while_they_fit_the_data(spark):
     restored = audit_restore(log, fresh).first()
     assert (restored["audit_id"], restored["report_source"], restored["raw_rows"], restored["orders"]) == (2, "audit", 7, 0)
     assert audit_restore(log.where("id = 1"), fresh).first()["report_source"] == "fresh"
+
+
+def test_product_lift_counts_buyers_without_a_segment_and_reads_lines_once(spark):
+    lines = [(str(i), f"I{i}", "P", "item", 1.0, 2.0) for i in range(5)]
+    merch = spark.createDataFrame(lines, "customer_id string, invoice_no string, stock_code string, description string, quantity double, revenue double")
+    members = spark.createDataFrame([(str(i), "a") for i in range(4)], "customer_id string, rule_segment string")
+    lift = products.segment_product_lift(merch, members)
+    assert [(r["segment"], r["buyers"], r["overall_buyers"], r["lift"]) for r in lift.collect()] == [("a", 4, 5, 1.0)]
+    plan = lift._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("LogicalRDD" in line and "quantity" in line for line in plan.splitlines()) == 1
