@@ -9,9 +9,13 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from conftest import close_rows
+from pyspark.sql import functions as F
 
 from tillroll.operators import forecast as R
 from tillroll.operators import propensity as P
+from tillroll.operators.features import customer_features
+from tillroll.plans.models import scoring_features
 
 
 def lines_frame(spark):
@@ -168,3 +172,11 @@ def test_ranking_metrics_match_counting_with_many_scores_and_ties(spark):
     assert found["many"]["roc_auc"] == pytest.approx(wins / (len(good) * len(bad)), rel=1e-12)
     assert found["many"]["average_precision"] == pytest.approx(np.mean(precision), rel=1e-12)
     assert found["one class"]["roc_auc"] is None and found["one class"]["average_precision"] == 1
+
+
+def test_customers_are_scored_from_their_features_alone(spark):
+    lines = lines_frame(spark)
+    last = lines.agg(F.to_date(F.max("invoice_date"))).first()[0]
+    midnight = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    found = scoring_features(customer_features(lines))
+    close_rows([tuple(r) for r in found.collect()], [tuple(r) for r in customer_features(lines, midnight).collect()])
