@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from conftest import data_dir
+
 from tillroll.operators.segments import audience_summary
+from tillroll.plans import customers
 
 
 def test_grid_points_with_null_keys_count_their_customers(spark):
     rows = [("1", "A", 10, 1, 100.0), ("2", "A", 95, 2, 10.0), ("3", "A", 20, 1, 20.0), ("4", "B", 5, 4, 30.0)]
-    customers = spark.createDataFrame(rows, "customer_id string, rule_segment string, recency int, frequency int, monetary double")
-    got = {(r["segment"], r["minimum_recency"], r["high_value"]): r for r in audience_summary(customers).collect()}
+    people = spark.createDataFrame(rows, "customer_id string, rule_segment string, recency int, frequency int, monetary double")
+    got = {(r["segment"], r["minimum_recency"], r["high_value"]): r for r in audience_summary(people).collect()}
     assert len(got) == 12
     assert (got[(None, None, False)]["matched_customers"], got[(None, None, False)]["observed_value"]) == (4, 160.0)
     assert got[(None, None, True)]["matched_customers"] == 1  # the 0.70 quantile of spend is 37
@@ -16,3 +19,11 @@ def test_grid_points_with_null_keys_count_their_customers(spark):
     assert got[(None, 90, False)]["matched_customers"] == got[("A", 90, False)]["matched_customers"] == 1
     empty = got[("B", 90, False)]
     assert (empty["matched_customers"], empty["observed_value"], empty["mean_recency"]) == (0, 0.0, None)
+
+
+def test_customers_are_read_without_keeping_their_lines(spark):
+    spark.catalog.clearCache()
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert customers.customer_table(spark, data_dir("sf0.001")).count() > 0
+    # Only the totals are kept, one row per customer.
+    assert len(set(spark.sparkContext._jsc.getPersistentRDDs()) - held) == 1
