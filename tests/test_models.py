@@ -180,3 +180,22 @@ def test_customers_are_scored_from_their_features_alone(spark):
     midnight = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
     found = scoring_features(customer_features(lines))
     close_rows([tuple(r) for r in found.collect()], [tuple(r) for r in customer_features(lines, midnight).collect()])
+
+
+def test_panel_rows_are_made_from_one_state_per_purchase(spark):
+    lines = lines_frame(spark)
+    plan = P.calendar_plan(lines)
+    # Customer 3 stops buying before the first snapshot, so one state holds for all of them.
+    state = P.purchase_states(lines, plan).where("customer_id = '3'").collect()
+    snapshots = max(spec["snapshots"] for spec in plan["targets"].values())
+    assert [(r["k"], r["until"], r["next_purchase"]) for r in state] == [(0, snapshots - 1, None)]
+
+
+def test_panel_rows_are_not_shuffled(spark, capsys):
+    lines = lines_frame(spark)
+    plan = P.calendar_plan(lines)
+    states = P.purchase_states(lines, plan).persist()
+    P.labelled_states(states, plan).explain("simple")
+    # The plan above the stored states only adds columns and joins the small calendar.
+    assert "hashpartitioning" not in capsys.readouterr().out.split("InMemoryRelation")[0]
+    states.unpersist()
