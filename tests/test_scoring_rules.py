@@ -183,3 +183,21 @@ def test_product_lift_counts_buyers_without_a_segment_and_reads_lines_once(spark
     assert [(r["segment"], r["buyers"], r["overall_buyers"], r["lift"]) for r in lift.collect()] == [("a", 4, 5, 1.0)]
     plan = lift._jdf.queryExecution().optimizedPlan().toString()
     assert sum("LogicalRDD" in line and "quantity" in line for line in plan.splitlines()) == 1
+
+
+def test_lines_of_one_customer_are_spread_over_parts_for_their_segment(spark, capsys):
+    merch = spark.createDataFrame(
+        [("1", f"I{i}", f"S{i}", "CUP", 1.0, 2.0) for i in range(40)],
+        "customer_id string, invoice_no string, stock_code string, description string, quantity double, revenue double",
+    )
+    members = spark.createDataFrame([("1", "Champions")], "customer_id string, rule_segment string")
+    lift = products.segment_product_lift(merch, members, min_buyers=1)
+    assert lift.count() == 40 and {r["segment"] for r in lift.collect()} == {"Champions"}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        products.segment_product_lift(merch, members).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(customer_id" in plan and "_part" in plan
