@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
-
+from tillroll.operators import cleaning
 from tillroll.operators.segments import audience_summary
 from tillroll.plans import customers
 
@@ -21,9 +20,9 @@ def test_grid_points_with_null_keys_count_their_customers(spark):
     assert (empty["matched_customers"], empty["observed_value"], empty["mean_recency"]) == (0, 0.0, None)
 
 
-def test_customers_are_read_without_keeping_their_lines(spark):
-    spark.catalog.clearCache()
-    held = set(spark.sparkContext._jsc.getPersistentRDDs())
-    assert customers.customer_table(spark, data_dir("sf0.001")).count() > 0
-    # Only the totals are kept, one row per customer.
-    assert len(set(spark.sparkContext._jsc.getPersistentRDDs()) - held) == 1
+def test_customers_are_read_without_keeping_their_lines(spark, tmp_path):
+    line = ("I1", "S1", "CUP", "2", "2024-03-01 10:00:00", "1.5", "7", "France", None, "a.csv")
+    spark.createDataFrame([line], ", ".join(f"{c} string" for c in cleaning.RAW_COLUMNS)).write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    assert [r["monetary"] for r in customers.customer_table(spark, str(tmp_path)).collect()] == [3.0]
+    lines = cleaning.classify_lines(customers.invoice_lines(spark, str(tmp_path)))
+    assert not lines.storageLevel.useMemory and not lines.storageLevel.useDisk

@@ -160,3 +160,15 @@ def test_kmeans_finds_separate_groups_in_all_customers(spark):
 def test_clusters_of_equal_customers_are_skipped(spark):
     scaled = spark.createDataFrame([(str(i), *[1.0] * 5) for i in range(9)], "customer_id string, " + ", ".join(f"{c} double" for c in clustering.MODEL_FEATURES))
     assert clustering.kmeans_diagnostics(scaled, 3, 4, starts=2)[1] == {}
+
+
+def test_quantiles_do_not_send_every_value_to_another_task(spark, capsys):
+    df = spark.range(100).select(F.col("id").cast("double").alias("x"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        exact_quantiles(df, [("half", "x", 0.5)]).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
