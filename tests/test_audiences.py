@@ -26,3 +26,16 @@ def test_customers_are_read_without_keeping_their_lines(spark, tmp_path):
     assert [r["monetary"] for r in customers.customer_table(spark, str(tmp_path)).collect()] == [3.0]
     lines = cleaning.classify_lines(customers.invoice_lines(spark, str(tmp_path)))
     assert not lines.storageLevel.useMemory and not lines.storageLevel.useDisk
+
+
+def test_purchases_are_the_clean_lines_and_rejected_ones_are_not_sent_on(spark):
+    line = ("I1", "S1", "CUP", "2", "2024-03-01 10:00:00", "1.5", "7", "France", None, "a.csv")
+    changes = [{}, {}, {7: None, 8: "France"}, {8: "Cups"}, {9: "b.csv"}, {3: "2.0"}, {2: None}, {3: "-1"}, {4: "bad"}]
+    changes += [{0: "C1"}, {0: "c1"}, {0: None}, {1: None}, {6: None}, {6: "GUEST"}]
+    lines = [tuple(change.get(i, value) for i, value in enumerate(line)) for change in changes]
+    raw = spark.createDataFrame(lines, ", ".join(f"{c} string" for c in cleaning.RAW_COLUMNS))
+    bought = cleaning.purchase_lines(raw)
+    clean = cleaning.clean_transactions(cleaning.classify_lines(raw)).select(*cleaning.PURCHASE_COLUMNS)
+    assert bought.count() == 6 and bought.exceptAll(clean).isEmpty() and clean.exceptAll(bought).isEmpty()
+    sent = bought._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert "Filter" in sent and "StartsWith" in sent
