@@ -201,3 +201,17 @@ def test_lines_of_one_customer_are_spread_over_parts_for_their_segment(spark, ca
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     plan = capsys.readouterr().out
     assert "hashpartitioning(customer_id" in plan and "_part" in plan
+
+
+def test_product_lift_sends_each_line_on_once_for_its_counts(spark):
+    # Buyer 1 has two orders and a repeated line, order I3 has two buyers, and one line has no customer.
+    lines = [("1", "I1"), ("1", "I1"), ("1", "I2"), ("2", "I3"), ("3", "I3"), (None, "I4")]
+    merch = spark.createDataFrame(
+        [(customer, invoice, "P", "item", 1.0, 2.0) for customer, invoice in lines],
+        "customer_id string, invoice_no string, stock_code string, description string, quantity double, revenue double",
+    )
+    members = spark.createDataFrame([(i, "a") for i in "123"], "customer_id string, rule_segment string")
+    lift = products.segment_product_lift(merch, members, min_buyers=1)
+    assert [(r["buyers"], r["orders"], r["units"], r["overall_buyers"]) for r in lift.collect()] == [(3, 3, 5.0, 3)]
+    # Counting two columns apart would multiply the lines.
+    assert "Expand" not in lift._jdf.queryExecution().optimizedPlan().toString()
