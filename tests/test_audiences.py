@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tillroll.operators import cleaning
-from tillroll.operators.segments import audience_summary
+from tillroll.operators.segments import audience_summary, audience_top_customers
 from tillroll.plans import customers
 
 
@@ -39,3 +39,11 @@ def test_purchases_are_the_clean_lines_and_rejected_ones_are_not_sent_on(spark):
     assert bought.count() == 6 and bought.exceptAll(clean).isEmpty() and clean.exceptAll(bought).isEmpty()
     sent = bought._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
     assert "Filter" in sent and "StartsWith" in sent
+
+
+def test_equal_spenders_are_ordered_by_customer_however_their_sums_round(spark):
+    rows = [("2", "A", 1, 1, 0.1 + 0.2, 0.3), ("1", "A", 1, 1, 0.3, 0.3), ("3", "A", 1, 1, 0.31, 0.31)]
+    people = spark.createDataFrame(
+        rows, "customer_id string, rule_segment string, recency long, frequency long, monetary double, avg_order_value double"
+    )
+    assert [r["customer_id"] for r in audience_top_customers(people).orderBy("rank").collect()] == ["3", "1", "2"]

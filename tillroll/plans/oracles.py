@@ -173,7 +173,7 @@ FROM segmented GROUP BY rule_segment"""
 
 AUDIENCE_TOP_CUSTOMERS = _with(CLASSIFIED, FEATURES) + """
 SELECT rule_segment, rank::INTEGER AS rank, customer_id, recency, frequency, monetary, avg_order_value FROM (
-  SELECT *, row_number() OVER (PARTITION BY rule_segment ORDER BY monetary DESC, customer_id) AS rank
+  SELECT *, row_number() OVER (PARTITION BY rule_segment ORDER BY round(monetary, 6) DESC, customer_id) AS rank
   FROM segmented) WHERE rank <= 100"""
 
 CLUSTER_STABILITY = _with(CLASSIFIED, FEATURES) + """,
